@@ -93,29 +93,40 @@ def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = r
     valid = cut_lineage(lines.filter(F.col("row_reason").isNull()).drop("row_reason"))
     cand = valid.filter(~F.col("hq_role") | F.col("own_hq"))
 
+    # Only a mail used by two or more dnis can block a line, so the fixpoint
+    # runs on the dnis that own such a line; every other dni is created by
+    # its first candidate line.
+    mail_dnis = (valid.filter(F.col("mail").isNotNull()).groupBy("mail")
+                 .agg(F.count_distinct("dni").alias("_nd")).filter(F.col("_nd") >= 2).select("mail"))
+    contested_dnis = valid.join(mail_dnis, "mail", "left_semi").select("dni").distinct()
+    c_valid = valid.join(contested_dnis, "dni", "left_semi")
+    c_cand = cand.join(contested_dnis, "dni", "left_semi")
+
     def blocked_lines(creators: DataFrame) -> DataFrame:
         first_by_mail = (creators.filter(F.col("mail").isNotNull()).groupBy("mail")
                          .agg(F.min(F.struct(F.col("line_no").alias("cl"), F.col("dni").alias("cd"))).alias("c")))
-        return (valid.filter(F.col("mail").isNotNull()).join(first_by_mail, "mail", "inner")
+        return (c_valid.filter(F.col("mail").isNotNull()).join(first_by_mail, "mail", "inner")
                 .filter((F.col("c.cd") != F.col("dni")) & (F.col("c.cl") < F.col("line_no")))
                 .select("line_no"))
 
-    def creators_given(blocked: DataFrame | None) -> DataFrame:
-        c = cand if blocked is None else cand.join(blocked, "line_no", "left_anti")
+    def creators_given(pool: DataFrame, blocked: DataFrame | None) -> DataFrame:
+        c = pool if blocked is None else pool.join(blocked, "line_no", "left_anti")
         first = c.groupBy("dni").agg(F.min("line_no").alias("line_no"))
         return first.join(valid.select("line_no", "mail"), "line_no", "inner")
 
-    creators = cut_lineage(creators_given(None))
+    contested = cut_lineage(creators_given(c_cand, None))
     passes = 0
-    while True:
+    while contested.limit(1).count() > 0:
         passes += 1
-        nxt = cut_lineage(creators_given(blocked_lines(creators)))
-        changed = (nxt.select("dni", "line_no").exceptAll(creators.select("dni", "line_no")).limit(1).count()
-                   + creators.select("dni", "line_no").exceptAll(nxt.select("dni", "line_no")).limit(1).count())
-        creators = nxt
-        if changed == 0 or (max_passes is not None and passes >= max_passes):
+        nxt = cut_lineage(creators_given(c_cand, blocked_lines(contested)))
+        diff = (nxt.alias("n").join(contested.alias("o"), "dni", "full")
+                .filter(~F.col("n.line_no").eqNullSafe(F.col("o.line_no"))).limit(1).count())
+        contested = nxt
+        if diff == 0 or (max_passes is not None and passes >= max_passes):
             break
-    blocked = blocked_lines(creators).withColumn("_blocked", F.lit(True))
+    settled = creators_given(cand.join(contested_dnis, "dni", "left_anti"), None)
+    creators = settled.unionByName(contested)
+    blocked = blocked_lines(contested).withColumn("_blocked", F.lit(True))
 
     c = creators.select("dni", F.col("line_no").alias("c_line"))
     person_rows = valid.join(creators.select("line_no"), "line_no", "inner")
