@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .integrity import first_wins
 from .people import integer_ref, stored_branches
 
@@ -87,9 +88,10 @@ def load_master_data(groups: DataFrame, catalog: DataFrame, branches: DataFrame)
     status = resolve_product_keys(scan_master_csv(catalog), cats, fams)
     products = status.filter(F.col("status").isin("loaded", "warned")).select(
         "product_id", "name", "category_id", "family_id")
-    b = stored_branches(branches)
-    return MasterData(cats.select(F.col("id").alias("category_id"), "name"),
-                      fams.select(F.col("id").alias("family_id"), "name"), products, status,
+    b = cut_lineage(stored_branches(branches), "branches")
+    return MasterData(cut_lineage(cats.select(F.col("id").alias("category_id"), "name"), "categories"),
+                      cut_lineage(fams.select(F.col("id").alias("family_id"), "name"), "families"),
+                      cut_lineage(products, "products"), cut_lineage(status, "product-status"),
                       b.filter(F.col("reason").isNull()).drop("reason"), b.filter(F.col("reason").isNotNull()))
 
 

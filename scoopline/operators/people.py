@@ -74,6 +74,11 @@ class People:
     provider: DataFrame
     first_lines: DataFrame
 
+    def materialized(self) -> "People":
+        """The same tables written once to the shared folder, so later plans scan them."""
+        return People(*(cut_lineage(df, "people") for df in (self.outcomes, self.person, self.employee,
+                                                             self.admin, self.provider, self.first_lines)))
+
 
 def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = rules.HQ_NAME,
                         max_passes: int | None = None) -> People:
@@ -174,7 +179,7 @@ def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = r
     admin = firsts.filter(F.col("f_admin").isNotNull()).select("dni")
     provider = firsts.filter(F.col("f_prov").isNotNull()).select("dni")
     first_lines = roster.groupBy("dni").agg(F.min("line_no").alias("first_line"))
-    return People(outcomes, person.drop("c_line"), employee, admin, provider, first_lines)
+    return People(outcomes, person.drop("c_line"), employee, admin, provider, first_lines).materialized()
 
 
 def validate_hq_roles(roster: DataFrame, branches: DataFrame, hq_name: str = rules.HQ_NAME) -> DataFrame:
