@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions.text import match_form
 from ..operators import catalog, sheet_parse
-from ..session import local_path
+from ..session import cut_lineage, local_path
 from ..sources import sheets
 
 CLEAN_COLUMNS = ["source", "product_id", "product", "family", "category", "pozo", "salon", "mandar",
@@ -44,8 +44,13 @@ class SheetCleaning:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Non-empty cells of readable sheets with match form, quantity and heading label."""
-        return sheet_parse.cell_forms(sheets.sheet_cells(self.sheet_files))
+        """Non-empty cells of readable sheets with match form, quantity and heading label.
+
+        Written once to the shared checkpoint folder: token resolution and
+        the per-row walk both read it, and parsing plus the match form are
+        the costly part of the plan.
+        """
+        return cut_lineage(sheet_parse.cell_forms(sheets.sheet_cells(self.sheet_files)), "sheet-cells")
 
     @cached_property
     def sectioned(self) -> DataFrame:
