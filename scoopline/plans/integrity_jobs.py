@@ -45,7 +45,7 @@ WITH v AS (
                              CASE WHEN street IS NULL THEN 'street_not_null' END,
                              CASE WHEN locality IS NULL THEN 'locality_not_null' END,
                              CASE WHEN postcode IS NULL THEN 'postcode_not_null' END,
-                             CASE WHEN number <= 0 THEN 'number_positive' END], x -> x IS NOT NULL)) AS reason
+                             CASE WHEN number <= 0 THEN 'number_positive' END], lambda x: x IS NOT NULL)) AS reason
   FROM branches
   UNION ALL
   SELECT 'order_headers', NULL, order_id, NULL,
@@ -54,21 +54,21 @@ WITH v AS (
                              CASE WHEN branch_id IS NULL THEN 'branch_id_not_null' END,
                              CASE WHEN issuer_dni IS NULL THEN 'issuer_dni_not_null' END,
                              CASE WHEN state NOT IN ('emitido','aprobado','preparado','entregado','cancelado')
-                                  THEN 'state_domain' END], x -> x IS NOT NULL))
+                                  THEN 'state_domain' END], lambda x: x IS NOT NULL))
   FROM order_headers
   UNION ALL
   SELECT 'order_lines', NULL, order_id, product_id,
          unnest(list_filter([CASE WHEN order_id IS NULL THEN 'order_id_not_null' END,
                              CASE WHEN product_id IS NULL THEN 'product_id_not_null' END,
                              CASE WHEN quantity IS NULL THEN 'quantity_not_null' END,
-                             CASE WHEN quantity <= 0 THEN 'quantity_positive' END], x -> x IS NOT NULL))
+                             CASE WHEN quantity <= 0 THEN 'quantity_positive' END], lambda x: x IS NOT NULL))
   FROM order_lines
   UNION ALL
   SELECT 'deliveries', NULL, order_id, NULL,
          unnest(list_filter([CASE WHEN order_id IS NULL THEN 'order_id_not_null' END,
                              CASE WHEN provider_dni IS NULL THEN 'provider_dni_not_null' END,
                              CASE WHEN receiver_dni IS NULL THEN 'receiver_dni_not_null' END,
-                             CASE WHEN received_at IS NULL THEN 'received_at_not_null' END], x -> x IS NOT NULL))
+                             CASE WHEN received_at IS NULL THEN 'received_at_not_null' END], lambda x: x IS NOT NULL))
   FROM deliveries)
 SELECT table_name, branch_id, order_id, product_id, reason, COUNT(*)::BIGINT AS n_rows
 FROM v GROUP BY ALL
