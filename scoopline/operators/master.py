@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .integrity import first_wins
+from .integrity import dense_ids, first_wins
 from .people import integer_ref, stored_branches
 
 
@@ -32,14 +32,11 @@ def scan_master_csv(catalog: DataFrame) -> DataFrame:
 def group_ids(groups: DataFrame, kind: str) -> DataFrame:
     """Ids 1, 2, ... for the distinct trimmed names of one list, in order of first appearance.
 
-    The category and family lists are short master lists, so one ordered
-    window over each is cheap.
     """
     names = (groups.filter((F.col("kind") == kind) & F.col("name").isNotNull())
              .select("line_no", F.trim("name").alias("name"))
              .groupBy("name").agg(F.min("line_no").alias("first_line")))
-    w = Window.orderBy("first_line", "name")
-    return names.select(F.row_number().over(w).cast("long").alias("id"), "name", "first_line")
+    return dense_ids(names, ["first_line", "name"]).select("id", "name", "first_line")
 
 
 def resolve_product_keys(scanned: DataFrame, categories: DataFrame, families: DataFrame) -> DataFrame:

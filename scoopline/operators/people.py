@@ -75,9 +75,25 @@ class People:
     first_lines: DataFrame
 
     def materialized(self) -> "People":
-        """The same tables written once to the shared folder, so later plans scan them."""
-        return People(*(cut_lineage(df, "people") for df in (self.outcomes, self.person, self.employee,
-                                                             self.admin, self.provider, self.first_lines)))
+        """The same tables, written once to the shared folder as one role table and the outcomes.
+
+        Later plans reference the people and their roles many times; reading
+        one small Parquet table keeps those plans from re-deriving the roster
+        load at every reference.
+        """
+        e = self.employee.select("dni", F.lit(True).alias("is_employee"), "is_manager")
+        a = self.admin.select("dni", F.lit(True).alias("is_admin"))
+        v = self.provider.select("dni", F.lit(True).alias("is_provider"))
+        roles = cut_lineage(
+            self.person.join(e, "dni", "left").join(a, "dni", "left").join(v, "dni", "left")
+            .join(self.first_lines, "dni", "left"), "people-roles")
+        outcomes = cut_lineage(self.outcomes, "people-outcomes")
+        return People(outcomes,
+                      roles.select("dni", "name", "birth_date", "mail", "branch_id", "active"),
+                      roles.filter(F.col("is_employee")).select("dni", "is_manager"),
+                      roles.filter(F.col("is_admin")).select("dni"),
+                      roles.filter(F.col("is_provider")).select("dni"),
+                      roles.select("dni", "first_line"))
 
 
 def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = rules.HQ_NAME,
