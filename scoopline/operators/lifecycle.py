@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules
+from ..session import spread
 from .people import People, role_flags
 from .reports import distinct_changes
 
@@ -187,7 +188,9 @@ def replay_changes(changes: DataFrame, headers: DataFrame, deliveries: DataFrame
            .withColumn("admin_ok", F.col("admin_dni").isNull() | F.coalesce("_a_ok", F.lit(False)))
            .withColumn("r_emp", F.coalesce("_r_emp", F.lit(False)))
            .withColumnRenamed("_r_branch", "r_branch"))
-    per_order = log.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
+    # The fold is CPU-bound per order; spread orders over all task slots so
+    # that a small log is not folded by a single coalesced task.
+    per_order = spread(log, "order_id").groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
         "seq", "kind", "new_state", "set_admin", "admin_dni", "provider_dni", "receiver_dni", "ts",
         "admin_ok", "r_emp", "r_branch"))).alias("changes"))
     iss = flags.select(F.col("dni").alias("_i"), F.col("branch_id").alias("_ib"),

@@ -83,3 +83,16 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` over all task slots, for CPU-heavy per-row work on few large rows.
+
+    Raw files are few rows of many bytes each, so adaptive execution would
+    merge them into one partition and one task would parse them all. An
+    explicit partition count is kept as given.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return df.repartition(n, *cols)

@@ -5,8 +5,8 @@ the leftmost header whose trimmed, lower-case text is one of its aliases;
 when that exact header text occurs more than once, its rightmost column
 holds the value. Cells are trimmed; a missing field or cell is the empty
 string. Columns whose header is none of the aliases may carry quantities.
-All of it is computed per file with array expressions, so no shuffle is
-needed to parse.
+All of it is computed per file with array expressions; files are spread
+over all task slots first, since each is one large row of CPU-heavy work.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions.quantities import is_numeric_literal, truncated_number
+from ..functions.quantities import truncated_number
+from ..session import spread
 from .sheets import _field_pattern, decode_text, let, split_records
 
 FIELDS = ("product", "category", "family", "branch", "quantity", "date", "employee", "admin")
@@ -65,7 +66,8 @@ def scan_aliased_orders(order_files: DataFrame, aliases=rules.ORDER_FILE_ALIASES
     """
     alias_map = dict(aliases)
     known = [a for names in alias_map.values() for a in names]
-    files = order_files.select("source", split_records(decode_text(F.col("content"))).alias("recs"))
+    files = spread(order_files.select("source", "content"), "source").select(
+        "source", split_records(decode_text(F.col("content"))).alias("recs"))
     files = files.select("source", F.transform("recs", _fields).alias("rows"))
     files = files.select("source", F.get(F.col("rows"), 0).alias("header"),
                          F.slice("rows", 2, F.greatest(F.size("rows") - 1, F.lit(0))).alias("data"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
+from ..session import spread
 
 # One record per match; the group is the record text.
 _RECORD = '((?:[^"\\r\\n]++|"[^"]*+(?:"|$))*+)(?:\\r\\n|\\n|\\r|$)'
@@ -45,7 +46,7 @@ def decode_text(content: Column) -> Column:
 
 def distinct_uploads(sheet_files: DataFrame) -> DataFrame:
     """One upload per source: a repeated upload replaces the earlier one (latest ``received_at`` wins)."""
-    return (sheet_files.groupBy("source")
+    return (spread(sheet_files.select("source", "received_at", "content"), "source").groupBy("source")
             .agg(F.max_by("content", F.struct("received_at", "content")).alias("content")))
 
 
