@@ -10,13 +10,16 @@ changes. A rejected change leaves the state as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..session import spread
 from .people import People, role_flags
 from .reports import distinct_changes
+from .scans import rank_within
 
 E, A, P, D, C = rules.ISSUED, rules.APPROVED, rules.PREPARED, rules.DELIVERED, rules.CANCELLED
 
@@ -172,46 +175,26 @@ def backfill_deliveries(headers: DataFrame, deliveries: DataFrame, people: Peopl
 CHANGE_RESULT = ("array<struct<seq:bigint,verdict:string,reason:string,state_before:string,"
                  "state_after:string,admin_after:string,ts:timestamp_ntz,changed:boolean>>")
 
+# Most changes an order's log may hand to one task; longer logs are replayed
+# chunk by chunk, each chunk starting from the state the previous one left.
+REPLAY_CHUNK = 100_000
 
-def replay_changes(changes: DataFrame, headers: DataFrame, deliveries: DataFrame, people: People) -> DataFrame:
-    """Fold each order's changes in ``seq`` order.
 
-    Returns one row per order seen in the headers or the log with the final
-    ``state``, ``admin_dni``, delivery ``provider_dni``/``receiver_dni``,
-    ``has_order`` and ``results`` (one struct per change).
-    """
-    log = normalized_changes(changes)
-    flags = role_flags(people)
-    adm_ok = flags.select(F.col("dni").alias("_a"), (F.col("active") & F.col("is_admin")).alias("_a_ok"))
-    log = (log.join(adm_ok, F.col("admin_dni") == F.col("_a"), "left")
-           .join(_receiver_facts(people), F.col("receiver_dni") == F.col("_r"), "left")
-           .withColumn("admin_ok", F.col("admin_dni").isNull() | F.coalesce("_a_ok", F.lit(False)))
-           .withColumn("r_emp", F.coalesce("_r_emp", F.lit(False)))
-           .withColumnRenamed("_r_branch", "r_branch"))
-    # The fold is CPU-bound per order; spread orders over all task slots so
-    # that a small log is not folded by a single coalesced task.
-    per_order = spread(log, "order_id").groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
-        "seq", "kind", "new_state", "set_admin", "admin_dni", "provider_dni", "receiver_dni", "ts",
-        "admin_ok", "r_emp", "r_branch"))).alias("changes"))
-    iss = flags.select(F.col("dni").alias("_i"), F.col("branch_id").alias("_ib"),
-                       (F.col("active") & F.col("is_employee") & F.col("is_manager")).alias("_i_ok"))
-    first_d = (deliveries.groupBy("order_id")
-               .agg(F.min(F.struct("received_at", "provider_dni", "receiver_dni")).alias("_d")))
-    orders = (headers.select("order_id", "state", "admin_dni", "branch_id", "issuer_dni")
-              .join(iss, F.col("issuer_dni") == F.col("_i"), "left")
-              .join(branch_receivers(people), "branch_id", "left")
-              .join(first_d, "order_id", "left")
-              .select("order_id", "state", "admin_dni", "branch_id",
-                      (F.col("issuer_dni").isNull() | F.coalesce(F.col("_i_ok") & (F.col("_ib") == F.col("branch_id")),
-                                                                 F.lit(False))).alias("issuer_ok"),
-                      "bf_receiver", F.col("_d.provider_dni").alias("d_provider"),
-                      F.col("_d.receiver_dni").alias("d_receiver"), F.lit(True).alias("has_order")))
-    j = orders.join(per_order, "order_id", "full").withColumn("_prov", default_provider(people))
+@dataclass
+class Replay:
+    """Result of a replay: final state per order and one verdict row per change."""
+
+    orders: DataFrame
+    results: DataFrame
+
+
+def _fold(frame: DataFrame, changes_type) -> DataFrame:
+    """Fold ``changes`` of each row starting from (st0, adm0, has_d0, prov0, recv0)."""
     prov = F.col("_prov")
     exists = F.coalesce(F.col("has_order"), F.lit(False))
-    init = F.struct(F.col("state").alias("st"), F.col("admin_dni").alias("adm"),
-                    F.col("d_provider").isNotNull().alias("has_d"),
-                    F.col("d_provider").alias("prov"), F.col("d_receiver").alias("recv"),
+    init = F.struct(F.col("st0").alias("st"), F.col("adm0").alias("adm"),
+                    F.coalesce(F.col("has_d0"), F.lit(False)).alias("has_d"),
+                    F.col("prov0").alias("prov"), F.col("recv0").alias("recv"),
                     F.array().cast(CHANGE_RESULT).alias("out"))
 
     def step(acc, x):
@@ -249,44 +232,129 @@ def replay_changes(changes: DataFrame, headers: DataFrame, deliveries: DataFrame
         return F.struct(st.alias("st"), adm.alias("adm"), (acc["has_d"] | new_d).alias("has_d"),
                         prov_n.alias("prov"), recv_n.alias("recv"), F.array_append(acc["out"], res).alias("out"))
 
-    folded = j.select("order_id", "has_order", "state", F.col("admin_dni").alias("stored_admin"),
-                      F.aggregate(F.coalesce("changes", F.array().cast(per_order.schema["changes"].dataType)),
-                                  init, step).alias("f"))
-    return folded.select("order_id", F.coalesce("has_order", F.lit(False)).alias("has_order"),
-                         F.col("state").alias("stored_state"),
-                         F.col("f.st").alias("state"), F.col("f.adm").alias("admin_dni"),
-                         F.col("f.prov").alias("provider_dni"), F.col("f.recv").alias("receiver_dni"),
-                         F.col("f.out").alias("results"))
+    changes = F.coalesce(F.col("changes"), F.array().cast(changes_type))
+    return frame.withColumn("f", F.aggregate(changes, init, step))
+
+
+_FACTS = ["order_id", "has_order", "stored_state", "branch_id", "issuer_ok", "bf_receiver", "_prov"]
 
 
-def replay_order_changes(replayed: DataFrame) -> DataFrame:
+def _state_after(folded: DataFrame) -> DataFrame:
+    return folded.select(*_FACTS, F.col("f.st").alias("st0"), F.col("f.adm").alias("adm0"),
+                         F.col("f.has_d").alias("has_d0"), F.col("f.prov").alias("prov0"),
+                         F.col("f.recv").alias("recv0"))
+
+
+def _results_of(folded: DataFrame) -> DataFrame:
+    return folded.select("order_id", F.explode("f.out").alias("r")).select("order_id", "r.*")
+
+
+def replay_changes(changes: DataFrame, headers: DataFrame, deliveries: DataFrame, people: People,
+                   chunk: int = REPLAY_CHUNK) -> Replay:
+    """Fold each order's changes in ``seq`` order.
+
+    State-independent facts (roles of the issuer, admin and receiver, the
+    backfill receiver of the branch, whether the order exists) are joined to
+    each change first. Orders with at most ``chunk`` changes are folded in
+    one pass, one order per group. Longer logs are ranked without a
+    single-task window and replayed chunk by chunk, each chunk starting from
+    the state the previous chunk left, so no task holds more than ``chunk``
+    changes of one order.
+    """
+    from ..session import cut_lineage
+
+    log = normalized_changes(changes)
+    flags = role_flags(people)
+    adm_ok = flags.select(F.col("dni").alias("_a"), (F.col("active") & F.col("is_admin")).alias("_a_ok"))
+    log = (log.join(adm_ok, F.col("admin_dni") == F.col("_a"), "left")
+           .join(_receiver_facts(people), F.col("receiver_dni") == F.col("_r"), "left")
+           .withColumn("admin_ok", F.col("admin_dni").isNull() | F.coalesce("_a_ok", F.lit(False)))
+           .withColumn("r_emp", F.coalesce("_r_emp", F.lit(False)))
+           .withColumnRenamed("_r_branch", "r_branch"))
+    change = F.struct("seq", "kind", "new_state", "set_admin", "admin_dni", "provider_dni", "receiver_dni", "ts",
+                      "admin_ok", "r_emp", "r_branch")
+    iss = flags.select(F.col("dni").alias("_i"), F.col("branch_id").alias("_ib"),
+                       (F.col("active") & F.col("is_employee") & F.col("is_manager")).alias("_i_ok"))
+    first_d = (deliveries.groupBy("order_id")
+               .agg(F.min(F.struct("received_at", "provider_dni", "receiver_dni")).alias("_d")))
+    stored = (headers.select("order_id", "state", "admin_dni", "branch_id", "issuer_dni")
+              .join(iss, F.col("issuer_dni") == F.col("_i"), "left")
+              .join(branch_receivers(people), "branch_id", "left")
+              .join(first_d, "order_id", "left")
+              .select("order_id", F.lit(True).alias("has_order"), F.col("state").alias("stored_state"),
+                      "branch_id",
+                      (F.col("issuer_dni").isNull() | F.coalesce(F.col("_i_ok") & (F.col("_ib") == F.col("branch_id")),
+                                                                 F.lit(False))).alias("issuer_ok"),
+                      "bf_receiver", F.col("state").alias("st0"), F.col("admin_dni").alias("adm0"),
+                      F.col("_d.provider_dni").isNotNull().alias("has_d0"),
+                      F.col("_d.provider_dni").alias("prov0"), F.col("_d.receiver_dni").alias("recv0")))
+    sizes = log.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > chunk).select("order_id")
+    # Every order of the headers or the log, with its starting state.
+    start = (stored.join(sizes.select("order_id"), "order_id", "full")
+             .withColumn("has_order", F.coalesce("has_order", F.lit(False)))
+             .withColumn("_prov", default_provider(people)))
+    # The fold is CPU-bound per order; spread orders over all task slots so
+    # that a small log is not folded by a single coalesced task.
+    per_order = (spread(log.join(hot, "order_id", "left_anti"), "order_id").groupBy("order_id")
+                 .agg(F.array_sort(F.collect_list(change)).alias("changes")))
+    changes_type = per_order.schema["changes"].dataType
+    folded = _fold(start.join(hot, "order_id", "left_anti").join(per_order, "order_id", "left"), changes_type)
+    finals = [_state_after(folded)]
+    results = [_results_of(folded)]
+    if hot.limit(1).count():
+        ranked = rank_within(log.join(hot, "order_id", "left_semi"), ["order_id"], ["seq"], rank_col="_rank")
+        ranked = cut_lineage(ranked.withColumn("_chunk", ((F.col("_rank") - 1) / chunk).cast("long")),
+                             "replay-chunks")
+        state = cut_lineage(start.join(hot, "order_id", "left_semi"), "replay-state")
+        step_no = 0
+        while True:
+            part = ranked.filter(F.col("_chunk") == step_no)
+            if part.limit(1).count() == 0:
+                break
+            grouped = (spread(part, "order_id").groupBy("order_id")
+                       .agg(F.array_sort(F.collect_list(change)).alias("changes")))
+            done = cut_lineage(_fold(state.join(grouped, "order_id", "left"), changes_type)
+                               .select(*_FACTS, "st0", "f"), "replay-step")
+            results.append(_results_of(done))
+            state = _state_after(done)
+            step_no += 1
+        finals.append(state)
+    final = finals[0] if len(finals) == 1 else finals[0].unionByName(finals[1])
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    orders = final.select("order_id", "has_order", "stored_state", F.col("st0").alias("state"),
+                          F.col("adm0").alias("admin_dni"), F.col("prov0").alias("provider_dni"),
+                          F.col("recv0").alias("receiver_dni"))
+    return Replay(orders, out)
+
+
+def replay_order_changes(replayed: Replay) -> DataFrame:
     """One row per change: verdict, first reason and the order's state and admin after it."""
-    r = replayed.select("order_id", F.explode("results").alias("r"))
-    return r.select(F.col("r.seq").alias("seq"), "order_id", F.col("r.verdict").alias("verdict"),
-                    F.col("r.reason").alias("reason"), F.col("r.state_after").alias("state_after"),
-                    F.col("r.admin_after").alias("admin_after"))
+    return replayed.results.select("seq", "order_id", "verdict", "reason", "state_after", "admin_after")
 
 
-def order_state_history(replayed: DataFrame, headers: DataFrame) -> DataFrame:
+def order_state_history(replayed: Replay, headers: DataFrame) -> DataFrame:
     """Intervals of each stored order's state, from its issue through every accepted state change."""
     h = headers.select("order_id", "issued_at")
-    base = replayed.filter(F.col("has_order")).join(h, "order_id", "inner")
+    base = replayed.orders.filter(F.col("has_order")).join(h, "order_id", "inner")
     first = base.select("order_id", F.lit(0).alias("step"), F.col("stored_state").alias("state"),
                         F.col("issued_at").alias("valid_from"), F.lit(None).cast("bigint").alias("via_seq"))
-    moves = (base.select("order_id", F.explode("results").alias("r")).filter(F.col("r.changed"))
-             .select("order_id", F.col("r.seq").alias("via_seq"), F.col("r.state_after").alias("state"),
-                     F.col("r.ts").alias("valid_from")))
-    w = Window.partitionBy("order_id").orderBy("via_seq")
-    moves = moves.withColumn("step", F.row_number().over(w)).select("order_id", "step", "state", "valid_from",
-                                                                    "via_seq")
-    allsteps = first.unionByName(moves)
-    nxt = Window.partitionBy("order_id").orderBy("step")
-    return allsteps.withColumn("valid_to", F.lead("valid_from").over(nxt)).select(
+    moves = (replayed.results.filter(F.col("changed"))
+             .join(base.select("order_id"), "order_id", "left_semi")
+             .select("order_id", F.col("seq").alias("via_seq"), F.col("state_after").alias("state"),
+                     F.col("ts").alias("valid_from")))
+    moves = rank_within(moves, ["order_id"], ["via_seq"], rank_col="step").select(
+        "order_id", "step", "state", "valid_from", "via_seq")
+    allsteps = first.unionByName(moves.withColumn("step", F.col("step").cast("int")))
+    nxt = allsteps.select("order_id", (F.col("step") - 1).alias("step"), F.col("valid_from").alias("valid_to"))
+    return allsteps.join(nxt, ["order_id", "step"], "left").select(
         "order_id", F.col("step").cast("int"), "state", "valid_from", "valid_to", "via_seq")
 
 
-def cancel_rate_by_branch(replayed: DataFrame, headers: DataFrame) -> DataFrame:
-    final = replayed.filter(F.col("has_order")).select("order_id", F.col("state").alias("final_state"))
+def cancel_rate_by_branch(replayed: Replay, headers: DataFrame) -> DataFrame:
+    final = replayed.orders.filter(F.col("has_order")).select("order_id", F.col("state").alias("final_state"))
     j = headers.select("order_id", "branch_id", "state").join(final, "order_id", "left")
     return j.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("n_orders"),

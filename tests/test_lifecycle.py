@@ -27,15 +27,18 @@ def _model(folder):
     return replay_model.replay(headers, dels, changes, person, emp, adm, prov)
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_replay_matches_sequential_model(spark, which, request):
+@pytest.mark.parametrize("which,chunk", [("small_dir", 100_000), ("odd_dir", 100_000), ("small_dir", 3)])
+def test_replay_matches_sequential_model(spark, which, chunk, request):
+    from scoopline.operators import lifecycle as lc
+
     folder = request.getfixturevalue(which)
     want, final = _model(folder)
-    got = {r.seq: (r.verdict, r.reason, r.state_after, r.admin_after)
-           for r in lj.replay_order_changes(spark, folder).collect()}
+    r = lj.replayed(spark, folder, chunk)
+    got = {x.seq: (x.verdict, x.reason, x.state_after, x.admin_after)
+           for x in lc.replay_order_changes(r).collect()}
     assert got == want
-    got_final = {r.order_id: (r.state, r.admin_dni, r.provider_dni, r.receiver_dni)
-                 for r in lj.final_orders(spark, folder).collect() if r.order_id in final}
+    got_final = {x.order_id: (x.state, x.admin_dni, x.provider_dni, x.receiver_dni)
+                 for x in lj.final_orders_of(r).collect() if x.order_id in final}
     assert got_final == final
 
 
