@@ -144,8 +144,9 @@ def first_wins(rows: DataFrame, order: str, keys: list[list[str]], max_passes: i
     while True:
         passes += 1
         nxt = cut_lineage(rows.join(blocked(kept), order, "left_anti").select(*rows.columns), "first-wins")
-        diff = nxt.select(order).exceptAll(kept.select(order)).limit(1).count() + \
-            kept.select(order).exceptAll(nxt.select(order)).limit(1).count()
+        diff = (nxt.select(F.col(order).alias("_n"))
+                .join(kept.select(F.col(order).alias("_k")), F.col("_n") == F.col("_k"), "full_outer")
+                .filter(F.col("_n").isNull() | F.col("_k").isNull()).limit(1).count())
         kept = nxt
         if diff == 0 or (max_passes is not None and passes >= max_passes):
             break
