@@ -194,3 +194,22 @@ def write_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -
         n = store.read(table).count()
         rows += [(table, f.name, f.dataType.simpleString(), n) for f in schema.fields]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, n_rows bigint")
+
+
+APPLY_DEFAULTS_SQL = """
+SELECT order_id, 'emitido' AS state, TIMESTAMP '2026-01-01 00:00:00' AS issued_at, branch_id, issuer_dni, admin_dni
+FROM order_headers
+"""
+
+INSERT_IF_ABSENT_SQL = """
+WITH t AS (SELECT order_id, provider_dni, receiver_dni, received_at,
+                  ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY received_at, provider_dni, receiver_dni) AS r
+           FROM deliveries),
+b AS (SELECT order_id, provider_dni, receiver_dni, ts AS received_at,
+             ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY seq) AS r
+      FROM (SELECT DISTINCT * FROM order_changes) WHERE lower(trim(kind)) = 'delivery')
+SELECT order_id, provider_dni, receiver_dni, received_at, 'table' AS origin FROM t WHERE r = 1
+UNION ALL
+SELECT order_id, provider_dni, receiver_dni, received_at, 'batch' FROM b
+WHERE r = 1 AND order_id NOT IN (SELECT order_id FROM deliveries)
+"""

@@ -45,3 +45,10 @@ def test_surrogate_keys_dense_and_repeatable(spark, small_dir):
     for kind in ("category", "family", "order"):
         ids = sorted(r[2] for r in a if r[0] == kind)
         assert ids == list(range(ids[0], ids[0] + len(ids)))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_defaults_and_insert_if_absent_match_sql(spark, which, request):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(ij.apply_defaults(spark, folder), ij.APPLY_DEFAULTS_SQL, folder)
+    assert_matches_sql(ij.insert_if_absent(spark, folder), ij.INSERT_IF_ABSENT_SQL, folder)

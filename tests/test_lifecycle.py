@@ -67,3 +67,9 @@ def test_validate_delivery_order_sql(spark, small_dir):
 def test_late_changes_and_dedupe_on_odd_rows(spark, odd_dir):
     assert_matches_sql(rj.late_change_report(spark, odd_dir), rj.LATE_CHANGE_REPORT_SQL, odd_dir)
     assert_matches_sql(rj.dedupe_change_log(spark, odd_dir), rj.DEDUPE_CHANGE_LOG_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_validate_transitions_sql(spark, which, request):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(lj.validate_transitions(spark, folder), lj.VALIDATE_TRANSITIONS_SQL, folder)
