@@ -213,3 +213,17 @@ UNION ALL
 SELECT order_id, provider_dni, receiver_dni, received_at, 'batch' FROM b
 WHERE r = 1 AND order_id NOT IN (SELECT order_id FROM deliveries)
 """
+
+
+SCAN_MASTER_CSV_SQL = """
+WITH r AS (
+  SELECT line_no,
+         CASE WHEN regexp_full_match(trim(id_text), '[+-]?[0-9]+') THEN CAST(trim(id_text) AS BIGINT) END AS product_id,
+         NULLIF(trim(name), '') AS name, NULLIF(trim(family), '') AS family, NULLIF(trim(category), '') AS category
+  FROM catalog_products)
+SELECT line_no, product_id, name, family, category,
+       product_id IS NOT NULL AND name IS NOT NULL AND category IS NOT NULL AS valid,
+       CASE WHEN product_id IS NULL THEN 'bad_id' WHEN name IS NULL THEN 'missing_name'
+            WHEN category IS NULL THEN 'missing_category' END AS reason
+FROM r
+"""

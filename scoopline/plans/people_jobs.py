@@ -44,3 +44,16 @@ def open_orders_with_inactive_staff(spark: SparkSession, folder: str) -> DataFra
 def ensure_default_provider(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
     return pp.ensure_default_provider(stored_people(spark, folder), t.branches)
+
+
+VALIDATE_HQ_ROLES_SQL = """
+WITH r AS (SELECT line_no, dni, role,
+                  CASE WHEN regexp_full_match(trim(branch_ref), '[+-]?[0-9]+') THEN CAST(trim(branch_ref) AS BIGINT)
+                  END AS branch,
+                  (SELECT MIN(branch_id) FROM branches WHERE name = 'Casa Central') AS hq
+           FROM roster WHERE role IN ('administrador', 'proveedor'))
+SELECT line_no, dni, role, branch,
+       CASE WHEN branch = hq THEN 'ok' ELSE 'rejected' END AS verdict,
+       CASE WHEN branch = hq THEN NULL WHEN hq IS NULL THEN 'no_hq' ELSE 'not_hq' END AS reason
+FROM r
+"""

@@ -52,3 +52,9 @@ def test_defaults_and_insert_if_absent_match_sql(spark, which, request):
     folder = request.getfixturevalue(which)
     assert_matches_sql(ij.apply_defaults(spark, folder), ij.APPLY_DEFAULTS_SQL, folder)
     assert_matches_sql(ij.insert_if_absent(spark, folder), ij.INSERT_IF_ABSENT_SQL, folder)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_scan_master_csv_matches_sql(spark, which, request):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(ij.scan_master_csv(spark, folder), ij.SCAN_MASTER_CSV_SQL, folder)

@@ -49,3 +49,13 @@ def test_mail_chain_needs_several_passes(spark):
     want, *_ = people_model.load([(r[0], r[1], r[2], r[4], r[5], r[6], r[7], r[8]) for r in rows],
                                  [(7, "Casa Central", "Calle", 1, None, None)], {7: "Casa Central"})
     assert res == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_hq_roles_match_sql(spark, which, request):
+    from scoopline.plans import people_jobs as pj
+
+    from .conftest import assert_matches_sql
+
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(pj.validate_hq_roles(spark, folder), pj.VALIDATE_HQ_ROLES_SQL, folder)
