@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoopline.llm.exact import exact_duplicates
+from scoopline.llm.passages import remove_repeated_passages
 from scoopline.llm.simhash import simhash_components
+from scoopline.llm.suffixes import remove_repeated_strings
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +25,15 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy of its text that stays, and how many copies there are."""
     found = exact_duplicates(_documents(spark, folder))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left after removing passages of 50 words that an earlier document has."""
+    found = remove_repeated_passages(_documents(spark, folder), min_words=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def string_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left after removing strings of 200 bytes that also stand elsewhere."""
+    found = remove_repeated_strings(_documents(spark, folder), min_bytes=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))

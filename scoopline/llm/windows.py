@@ -54,32 +54,31 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def windows(units: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint and anchor of every window of ``length`` units; anchors span ``seed`` units."""
+def windows(units: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint and anchor of every window of ``length`` units; anchors span ``seed`` units.
+
+    The third array tells whether the anchor stands right at the window's start.
+    """
     hashes = span_hashes(units, (length, seed))
-    return hashes[length], sliding_min(hashes[seed], length - seed + 1)
+    anchors = sliding_min(hashes[seed], length - seed + 1)
+    return hashes[length], anchors, hashes[seed][:len(anchors)] == anchors
 
 
-def runs(fingerprints: np.ndarray, anchors: np.ndarray, bounds: np.ndarray,
+def runs(fingerprints: np.ndarray, anchors: np.ndarray, at_start: np.ndarray,
          length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group neighbouring windows with one anchor: first window, count, fingerprint of all they cover.
 
-    ``bounds`` holds positions where a run must not continue. A run has at
-    most ``length`` windows, so its first and last window cover all of it and
-    their fingerprints stand for its whole content.
+    A run ends where the anchor's first place leaves the window, so that text
+    which repeats itself gives a run for each repetition. A run has at most
+    ``length`` windows, so its first and last window cover all of it and their
+    fingerprints stand for its whole content.
     """
     change = np.empty(len(anchors), bool)
     change[:1] = True
     np.not_equal(anchors[1:], anchors[:-1], out=change[1:])
-    change[bounds[bounds < len(anchors)]] = True
+    change[1:] |= at_start[:-1]
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, len(anchors)))
-    if len(count) and count.max() > length:
-        pieces = -(-count // length)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        end = np.repeat(first + count, pieces)
-        first = np.repeat(first, pieces) + nth * length
-        count = np.minimum(end - first, length)
     content = mix(mix(fingerprints[first], fingerprints[first + count - 1]), count.astype(np.uint64))
     return first, count, content
 
