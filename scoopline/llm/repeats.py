@@ -11,6 +11,7 @@ window by window.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,29 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoopline.llm.storage import stored
-from scoopline.llm.windows import runs, slices, span_hashes, windows
+from scoopline.llm.windows import chunks, mix, ragged, runs, span_hashes, windows
 
-SLICE = 1 << 18
 NO_ID = (1 << 63) - 1
 RUN_BITS = 12
 
 
 class Shape(NamedTuple):
-    """What a window is: how a text is cut into units, units per window, and units per seed."""
+    """What a window is: how texts are cut into units, units per window, and units per seed."""
 
-    units: Callable[[bytes], np.ndarray]
+    units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     length: int
     seed: int
 
 
-def word_units(text: bytes) -> np.ndarray:
-    """Hashes of the words between ASCII white space."""
-    words = text.split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words between ASCII white space, of all texts in a row, and words per text."""
+    words = [text.split() for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()), sizes
 
 
-def byte_units(text: bytes) -> np.ndarray:
-    return np.frombuffer(text, np.uint8).astype(np.uint64)
+def byte_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts in a row, and bytes per text."""
+    return np.frombuffer(b"".join(texts), np.uint8), np.fromiter(map(len, texts), np.int64, len(texts))
 
 
 def numbered_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -65,21 +67,25 @@ def _window_runs(texts: DataFrame, shape: Shape) -> DataFrame:
     """All runs of windows: anchor, content (hash of all text they cover), place and number of windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, owners = [], []
-            for row, text in enumerate(binary(batch.column("text"))):
-                units = shape.units(text)
-                for begin, end in slices(len(units), shape.length, SLICE):
-                    prints, anchors, at_start = windows(units[begin:end], shape.length, shape.seed)
-                    first, count, content = runs(prints, anchors, at_start, shape.length)
-                    parts.append((anchors[first].view(np.int64), content.view(np.int64), first + begin, count))
-                    owners.append(np.full(len(first), row))
-            if parts:
-                anchor, content, start, count = map(np.concatenate, zip(*parts))
-                owner = pa.array(np.concatenate(owners))
+            units, sizes = shape.units(binary(batch.column("text")))
+            ends = np.cumsum(sizes)
+            usable = np.maximum(ends - shape.length + 1, ends - sizes)
+            breaks = np.unique(np.concatenate([ends - sizes, usable]))
+            for begin, end, until in chunks(sizes, shape.length - 1):
+                if until - begin < shape.length:
+                    continue
+                prints, anchors, at_start = windows(units[begin:until].astype(np.uint64), shape.length, shape.seed)
+                inner = breaks[np.searchsorted(breaks, begin):np.searchsorted(breaks, begin + len(anchors))]
+                first, count, content = runs(prints, anchors, at_start, inner - begin)
+                row = np.searchsorted(ends, first + begin, "right")
+                good = first + begin < usable[row]
+                first, row = first[good], row[good]
+                owner = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(content), batch.column("doc").take(owner),
-                     batch.column("version").take(owner), pa.array(start.astype(np.int32)),
-                     pa.array(count.astype(np.int32))],
+                    [pa.array(anchors[first].view(np.int64)), pa.array(content[good].view(np.int64)),
+                     batch.column("doc").take(owner), batch.column("version").take(owner),
+                     pa.array((first + begin - (ends - sizes)[row]).astype(np.int32)),
+                     pa.array(count[good].astype(np.int32))],
                     ["anchor", "content", "doc", "version", "start", "count"])
 
     return texts.select("doc", "version", "text").mapInArrow(
@@ -89,18 +95,27 @@ def _window_runs(texts: DataFrame, shape: Shape) -> DataFrame:
 def shared_runs(texts: DataFrame, shape: Shape) -> DataFrame:
     """Runs whose anchor stands in several places.
 
-    Adds ``copies`` (runs with the same content), ``first_doc`` (the smallest
-    document among them) and ``varied`` (the anchor also stands in other content).
+    Adds the run's number, ``copies`` (runs with the same content),
+    ``first_doc`` and ``first_run`` (the smallest among them) and ``varied``
+    (the anchor also stands in other content).
     """
     found = _window_runs(texts, shape)
     anchors = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"), F.min("content").alias("low"),
                                            F.max("content").alias("high"))
                .where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied")))
-    rows = stored(found.join(stored(anchors, "shared-anchors"), "anchor"), "shared-runs")
-    contents = rows.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"),
-                                                     F.min("doc").alias("first_doc"))
+    rows = stored(found.join(stored(anchors, "shared-anchors"), "anchor")
+                  .withColumn("run", F.monotonically_increasing_id()), "shared-runs")
+    contents = rows.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"), F.min("run").alias("first_run"))
     joined = rows.join(stored(contents, "run-contents"), ["anchor", "content"])
-    return stored(joined.drop("anchor", "content").withColumn("run", F.monotonically_increasing_id()), "judged-runs")
+    return stored(joined.drop("anchor", "content"), "judged-runs")
+
+
+def _leads(units: np.ndarray) -> np.ndarray:
+    """The first eight bytes from each position, as a number that sorts like them."""
+    for shift in (8, 16, 32):
+        units = units[:-shift // 8] << np.uint64(shift) | units[shift // 8:]
+    return (units ^ np.uint64(1 << 63)).view(np.int64)
 
 
 def single_windows(texts: DataFrame, open_runs: DataFrame, shape: Shape) -> DataFrame:
@@ -113,26 +128,24 @@ def single_windows(texts: DataFrame, open_runs: DataFrame, shape: Shape) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, owners = [], []
+            units, sizes = shape.units(binary(batch.column("text")))
             column = batch.column("runs")
             start, count, number = (column.flatten().field(k).to_numpy() for k in range(3))
-            edges = np.cumsum([0, *column.value_lengths().to_numpy()])
-            for row, text in enumerate(binary(batch.column("text"))):
-                units = shape.units(text)
-                for k in range(edges[row], edges[row + 1]):
-                    covered = units[start[k]:start[k] + count[k] + shape.length - 1]
-                    lead = np.zeros(count[k], np.uint64)
-                    for byte in range(8):
-                        lead = lead << np.uint64(8) | covered[byte:byte + count[k]] & np.uint64(255)
-                    place = (number[k] << RUN_BITS) + np.arange(count[k])
-                    parts.append((span_hashes(covered, (shape.length,))[shape.length], lead, place))
-                    owners.append(np.full(count[k], row))
-            if parts:
-                prints, lead, place = map(np.concatenate, zip(*parts))
+            row = np.repeat(np.arange(len(sizes)), column.value_lengths().to_numpy())
+            covers = count.astype(np.int64) + shape.length - 1
+            start = start + (np.cumsum(sizes) - sizes)[row]
+            for some in np.array_split(np.arange(len(row)), covers.sum() // (1 << 16) + 1):
+                if not len(some):
+                    continue
+                covered = units[ragged(start[some], covers[some])].astype(np.uint64)
+                offset = ragged(np.zeros(len(some), np.int64), count[some])
+                at = np.repeat(np.cumsum(covers[some]) - covers[some], count[some]) + offset
+                prints = span_hashes(covered, (shape.length,))[shape.length]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(prints.view(np.int64)), batch.column("doc").take(pa.array(np.concatenate(owners))),
-                     pa.array(place), pa.array((lead ^ np.uint64(1 << 63)).view(np.int64))],
-                    ["fingerprint", "doc", "place", "lead"])
+                    [pa.array(mix(prints, prints)[at].view(np.int64)),
+                     batch.column("doc").take(pa.array(np.repeat(row[some], count[some]))),
+                     pa.array((np.repeat(number[some], count[some]) << RUN_BITS) + offset),
+                     pa.array(_leads(covered)[at])], ["fingerprint", "doc", "place", "lead"])
 
     return (texts.join(lists, ["doc", "version"]).select("doc", "text", "runs")
             .mapInArrow(run, "fingerprint long, doc long, place long, lead long"))

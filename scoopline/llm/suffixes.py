@@ -86,9 +86,10 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shape = Shape(byte_units, min_bytes, min_bytes // 2)
     texts = numbered_texts(docs, doc_id, text)
     found = shared_runs(texts, shape)
-    open_runs = found.where("varied and doc = first_doc")
+    open_runs = found.where("varied and run = first_run")
     places = equal_suffixes(single_windows(texts, open_runs, shape))
-    spans = found.where("copies > 1").select("doc", "version", "start", "count").union(spans_of(places, open_runs))
+    spans = found.where("copies > 1").select("doc", "version", "start", "count").union(
+        spans_of(places, open_runs.where("copies = 1")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

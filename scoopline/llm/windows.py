@@ -14,18 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_A = np.uint64(0x9E3779B97F4A7C15)
-_B = np.uint64(0xC2B2AE3D27D4EB4F)
+_FIRST = np.uint64(0x9E3779B97F4A7C15)
+_SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _SHIFT = np.uint64(32)
+CHUNK = 1 << 16
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One fingerprint from two, order kept."""
-    out = left * _A
+    out = left * _FIRST
     out ^= out >> _SHIFT
     out += right
-    out *= _B
-    out ^= out >> _SHIFT
+    out *= _SECOND
     return out
 
 
@@ -65,25 +65,42 @@ def windows(units: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.n
 
 
 def runs(fingerprints: np.ndarray, anchors: np.ndarray, at_start: np.ndarray,
-         length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+         breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group neighbouring windows with one anchor: first window, count, fingerprint of all they cover.
 
-    A run ends where the anchor's first place leaves the window, so that text
-    which repeats itself gives a run for each repetition. A run has at most
-    ``length`` windows, so its first and last window cover all of it and their
-    fingerprints stand for its whole content.
+    A run ends at ``breaks`` and where the anchor's first place leaves the
+    window, so that text which repeats itself gives a run for each repetition.
+    A run is shorter than a window, so its first and last window cover all
+    of it and their fingerprints stand for its whole content.
     """
     change = np.empty(len(anchors), bool)
     change[:1] = True
     np.not_equal(anchors[1:], anchors[:-1], out=change[1:])
     change[1:] |= at_start[:-1]
+    change[breaks] = True
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, len(anchors)))
     content = mix(mix(fingerprints[first], fingerprints[first + count - 1]), count.astype(np.uint64))
     return first, count, content
 
 
-def slices(n_units: int, length: int, step: int) -> Iterator[tuple[int, int]]:
-    """Cut a long sequence so that each window lies in exactly one slice."""
-    for begin in range(0, max(n_units - length + 1, 0), step):
-        yield begin, min(begin + step + length - 1, n_units)
+def chunks(lengths: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int]]:
+    """Cut concatenated sequences into pieces of about ``CHUNK`` units that fit the processor's cache.
+
+    Yields begin, end and read end. Pieces hold whole sequences where they
+    can. A longer sequence is cut at fixed distances from its start; its
+    pieces read ``overlap`` units more, so that each window is in one piece.
+    """
+    ends, total = np.cumsum(lengths), int(np.sum(lengths))
+    begin = 0
+    while begin < total:
+        whole = np.searchsorted(ends, begin + CHUNK, "right")
+        end = int(ends[whole - 1]) if whole and ends[whole - 1] > begin else begin + CHUNK
+        yield begin, end, end if end in ends[whole - 1:whole] else min(end + overlap, total)
+        begin = end
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions starts[k], starts[k] + 1, ... of each k, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(np.sum(lengths))) + np.repeat(starts - before, lengths)
