@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoopline.llm.bpe import encode_documents
 from scoopline.llm.exact import exact_duplicates
+from scoopline.llm.packing import pack_documents
 from scoopline.llm.passages import remove_repeated_passages
+from scoopline.llm.personal import find_personal_data
+from scoopline.llm.quality import fit_embeddings, fit_logistic, learn, score_documents
 from scoopline.llm.simhash import simhash_components
 from scoopline.llm.suffixes import remove_repeated_strings
 
@@ -37,3 +41,56 @@ def string_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left after removing strings of 200 bytes that also stand elsewhere."""
     found = remove_repeated_strings(_documents(spark, folder), min_bytes=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens; one row per piece of a document."""
+    pieces = pack_documents(_documents(spark, folder), "word_bpe_49k.json", window=4096, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document: counts of what form and checksum prove, and all spans."""
+    found = find_personal_data(_documents(spark, folder).select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s["end"])), ",")
+
+    certain = F.filter("spans", lambda s: s.certain)
+    kinds = F.transform(certain, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def encode_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the byte-pair ids of every document and of the text decoded from them."""
+    found = encode_documents(_documents(spark, folder), "byte_bpe_50k.json")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counting rules and a calibrated n-gram model decide which documents are worth keeping."""
+    docs = _documents(spark, folder)
+    model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"), fit_logistic)
+    found = score_documents(docs, model, with_counts=True)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.col("score") >= 0.5)).alias("kept"), "score")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document by learned embeddings; a fifth of the labels is never learned from."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = learn(docs, labels.where(_fold(5) != 0), fit_embeddings)
+    return score_documents(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
