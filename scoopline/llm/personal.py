@@ -7,8 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from scoopline.llm.rows import add_columns
 
 KINDS = ["email", "ip", "card", "phone", "iban", "national_id"]
 ACCEPTED = 0.5
@@ -134,18 +134,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     repeated rows and all other columns pass through. Columns of ``docs``
     named spans or masked are replaced.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            spans = [find_spans(t) if t else [] for t in texts]
-            masked = [mask(t, s) if s else t for t, s in zip(texts, spans)]
-            rows = [[dict(zip(SPAN.names, s)) for s in found] for found in spans]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(rows, pa.list_(SPAN)), pa.array(masked, pa.string())],
-                ["row", "spans", "masked"])
-
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("spans", "masked")]
-    rows = docs.select(F.struct(*rest).alias("row"), F.col(text).alias("text"))
-    spans = DataType.fromDDL("array<struct<kind:string,start:int,end:int,score:double,certain:boolean>>")
-    schema = StructType([rows.schema["row"], StructField("spans", spans), StructField("masked", StringType())])
-    return rows.mapInArrow(run, schema).select("row.*", "spans", "masked")
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        texts = texts.to_pylist()
+        spans = [find_spans(t) if t else [] for t in texts]
+        masked = [mask(t, s) if s else t for t, s in zip(texts, spans)]
+        rows = [[dict(zip(SPAN.names, s)) for s in found] for found in spans]
+        return [pa.array(rows, pa.list_(SPAN)), pa.array(masked, pa.string())]
+
+    return add_columns(docs, text, "spans array<struct<kind:string,start:int,end:int,score:double,certain:boolean>>, "
+                                   "masked string", compute)

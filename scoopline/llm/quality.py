@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoopline.llm.ngrams import BUCKETS, linear_scores, segments, sparse_rows, word_hashes
 from scoopline.llm.repeats import binary
+from scoopline.llm.rows import add_columns
 from scoopline.llm.windows import span_hashes
 
 Rows = list[tuple[np.ndarray, np.ndarray]]
@@ -146,28 +147,25 @@ def _repeated_words(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_documents(docs: DataFrame, model: tuple[np.ndarray, float], doc_id: str = "doc_id", text: str = "text",
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def score_documents(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
                     with_counts: bool = False) -> DataFrame:
-    """Probability of label 1 for every document, with the rule counts if asked for.
+    """Add ``score``, the probability of label 1, to every row, and the counts of the rules if asked for.
 
-    Returns one row per input row. Null texts count as empty and get a score
-    like any short text; repeated rows get equal scores. Other columns are ignored.
+    Null texts count as empty and get a score like any short text; repeated
+    rows get equal scores. Columns of ``docs`` with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"] if with_counts else []
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(column: pa.Array) -> list[pa.Array]:
         weights, bias = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                texts = binary(part.column(1))
-                hashes, sizes = word_hashes(texts)
-                counts = text_counts(texts, hashes, sizes) if with_counts else {}
-                score = sigmoid(linear_scores(texts, weights, hashes, sizes) + bias)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(counts[c]) for c in counted), pa.array(score)],
-                    ["doc_id", *counted, "score"])
-
-    schema = "".join(f"{name} long, " for name in ["doc_id", *counted]) + "score double"
-    return docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit(""))).mapInArrow(run, schema)
+        texts = [t or b"" for t in binary(column)]
+        hashes, sizes = word_hashes(texts)
+        counts = text_counts(texts, hashes, sizes) if with_counts else {}
+        return [*(pa.array(counts[c]) for c in COUNTS if with_counts),
+                pa.array(sigmoid(linear_scores(texts, weights, hashes, sizes) + bias))]
+
+    names = COUNTS if with_counts else []
+    return add_columns(docs, text, "".join(f"{name} long, " for name in names) + "score double", compute)

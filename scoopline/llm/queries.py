@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoopline.llm.bpe import encode_documents
 from scoopline.llm.exact import exact_duplicates
+from scoopline.llm.language_model import score_texts
 from scoopline.llm.packing import pack_documents
 from scoopline.llm.passages import remove_repeated_passages
 from scoopline.llm.personal import find_personal_data
@@ -77,7 +78,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counting rules and a calibrated n-gram model decide which documents are worth keeping."""
     docs = _documents(spark, folder)
     model = learn(docs, spark.read.parquet(f"{folder}/labels.parquet"), fit_logistic)
-    found = score_documents(docs, model, with_counts=True)
+    found = score_documents(docs.select("doc_id", "text"), model, with_counts=True)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (F.col("score") >= 0.5)).alias("kept"), "score")
@@ -92,5 +93,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = learn(docs, labels.where(_fold(5) != 0), fit_embeddings)
-    return score_documents(docs, model).select(
+    return score_documents(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents is never learned from."""
+    found = score_texts(_documents(spark, folder), _fold(10) != 0)
+    return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
