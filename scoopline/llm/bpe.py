@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -64,6 +65,7 @@ class BytePairs:
                         for token, n in ids.items()}
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
+        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         tokens = {n: token.encode("latin-1") for token, n in ids.items()}
         tokens |= {n: text.encode() for text, n in self.special.items()}
@@ -113,32 +115,39 @@ class BytePairs:
         longest = [0] * len(piece)
         for end, (length, token) in self.automaton.iter(piece):
             longest[end - length + 1] = token  # a later end means a longer token
-        closed, out, at, token = set(), [], 0, longest[0]
+        token, whole, apart, lengths = longest[0], len(piece), self.apart, self.length
+        closed, out, at = set(), [], 0
         while True:
-            end = at + self.length[token]
-            if end not in closed and (not out or self.stay_apart(out[-1], token)):
+            end = at + lengths[token]
+            if end not in closed and (not out or apart.get((out[-1], token)) or self.stay_apart(out[-1], token)):
                 out.append(token)
-                at = end
-                if at == len(piece):
+                if end == whole:
                     return out
-                token = longest[at]
+                at, token = end, longest[end]
                 continue
             token = self.shorter[token]
             while token is None:
                 closed.add(at)
                 token = out.pop()
-                at -= self.length[token]
+                at -= lengths[token]
                 token = self.shorter[token]
 
     def _encode_text(self, text: str) -> bytes:
-        ids: list[int] = []
-        for part in self.special_split.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for piece in SPLIT.findall(part):
-                    ids += self._encode_piece(piece.encode().decode("latin-1"))
-        return np.array(ids, "<i4").tobytes()
+        if not any(mark in text for mark in self.special):
+            return b"".join(map(self._piece, SPLIT.findall(text)))
+        return b"".join(np.array([self.special[part]], "<i4").tobytes() if part in self.special else
+                        b"".join(map(self._piece, SPLIT.findall(part))) for part in self.special_split.split(text))
+
+    def _piece(self, piece: str) -> bytes:
+        known = self.pieces.get(piece)
+        if known is None:
+            ids = self._encode_piece(piece if piece.isascii() else piece.encode().decode("latin-1"))
+            known = pack(f"<{len(ids)}i", *ids)
+            if len(self.pieces) > REMEMBERED:
+                self.pieces.clear()
+            if len(piece) < 64:
+                self.pieces[piece] = known
+        return known
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; words are remembered with the blank before them."""

@@ -155,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
         def documents() -> Iterator[Piece]:
             for batch in batches:
-                ids = encoder.encode(batch.column(1).cast(pa.binary()))
+                ids = encoder.encode(batch.column(1))
                 for key, data in zip(batch.column(0).to_pylist(), ids):
                     yield Piece(key, 0, memoryview(data + end), len(data) // 4 + 1)
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-REMEMBERED = 300_000
+from scoopline.llm.windows import ragged
+
+REMEMBERED = 600_000
+END_MARK = "</w>"
+PUNCTUATION = ".,;:!?*%$&#"
 
 
 def tokenizer_path(name: str, folder: str | None) -> str:
@@ -18,7 +23,7 @@ def tokenizer_path(name: str, folder: str | None) -> str:
 
 
 class LibraryEncoder:
-    """Ids by the tokenizers library, for tokenizers that never join text across white space.
+    """Ids by the tokenizers library, for tokenizers that mark the ends of words and part letters from punctuation.
 
     Each distinct word is encoded once and remembered, up to a bound on memory.
     """
@@ -29,21 +34,66 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if token.endswith(END_MARK)]] = True
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     @lru_cache(maxsize=2)
     def load(name: str, folder: str | None) -> LibraryEncoder:
         return LibraryEncoder(tokenizer_path(name, folder))
 
-    def encode(self, texts: pa.Array, group: int = 500) -> Iterator[bytes]:
+    def _each(self, words: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield pack(f"<{len(found)}I", *found.ids)
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters only: many are encoded as one text and parted at the marked ends."""
+        groups = [words[at:at + 1000] for at in range(0, len(words), 1000)]
+        found = self.tokenizer.encode_batch_fast([" ".join(some) for some in groups], add_special_tokens=False)
+        for some, joined in zip(groups, found):
+            ids = np.array(joined.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                yield from (data[4 * a:4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+            else:  # a letter whose lower case is not one letter
+                yield from self._each(some)
+
+    def _remember(self, words: list[str]) -> None:
+        """Encode new words; punctuation after a word of letters is encoded apart."""
+        known, letters, rest, joined = self.known, set(), set(), []
+        for word in words:
+            core = word.rstrip(PUNCTUATION)
+            if core.isalpha() and (core.isascii() or core.lower().isalpha()):
+                letters.add(core)
+                if core != word:
+                    rest.add(word[len(core):])
+                    joined.append((word, core))
+            else:
+                rest.add(word)
+        letters, rest = list(letters.difference(known)), list(rest.difference(known))
+        known.update(zip(letters, self._letters(letters)))
+        known.update(zip(rest, self._each(rest)))
+        known.update((word, known[core] + known[word[len(core):]]) for word, core in joined)
+
+    def encode(self, texts: pa.Array, group: int = 4000) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         for at in range(0, len(texts), group):
-            words = [text.split() for text in texts[at:at + group].to_pylist()]
+            part = texts.slice(at, group)
+            # Capitals make no difference, unless they keep a text from spelling a special token.
+            part = pc.if_else(pc.match_substring(part, "<|"), part, pc.ascii_lower(part))
+            words = pc.ascii_split_whitespace(part)
+            coded = words.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_pylist()
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            new = list(set(chain.from_iterable(words)).difference(self.known))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            for text in words:
-                yield b"".join(map(self.known.__getitem__, text))
+            self._remember([word for word in distinct if word not in self.known])
+            own = [self.known[word] for word in distinct]
+            sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+            codes = coded.indices.to_numpy()
+            ids = np.frombuffer(b"".join(own), "<u4")[ragged((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+            ends = np.append(0, np.cumsum(sizes[codes]))[np.append(0, np.cumsum(words.value_lengths()))]
+            for begin, end in zip(ends[:-1], ends[1:]):
+                yield ids[begin:end].tobytes()
