@@ -17,7 +17,8 @@ from scoopline.llm.storage import stored
 CLASSES = 64
 PAIRS = 1024
 FEATURES = 2 * CLASSES + PAIRS
-STEP_TOKENS = 4096
+CONTEXTS = CLASSES * CLASSES
+STEP_TOKENS = 1 << 14
 COMMON_WORDS = 1 << 17
 SMOOTH = 0.1
 END = np.uint64(0x51ED270B0A1F3C77)
@@ -25,7 +26,7 @@ _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 
 
 class Tokens(NamedTuple):
-    """Tokens of some texts in a row: word hash, class, context features, and where each text starts and its length."""
+    """Tokens of some texts in a row: word hash, class, context, and where each text starts and its length."""
 
     words: np.ndarray
     classes: np.ndarray
@@ -38,7 +39,7 @@ def read_tokens(texts: list[bytes]) -> Tokens:
     """Lower-cased words with one end token per text.
 
     A word's class comes from its last three letters. The context of a token
-    is the class before it, the class before that (a skip), and a hash of both.
+    is made of the class before it and the class before that.
     """
     texts = [text.lower() for text in texts]
     hashes, sizes = word_hashes(texts)
@@ -54,33 +55,37 @@ def read_tokens(texts: list[bytes]) -> Tokens:
     starts = np.cumsum(sizes + 1) - sizes - 1
     before, skip = np.append(0, classes)[:len(classes)], np.append([0, 0], classes)[:len(classes)]
     before[starts], skip[starts] = 0, 0
-    pair = (before * 31 + skip * 1009) % PAIRS
-    return Tokens(words, classes, np.stack([before, CLASSES + skip, 2 * CLASSES + pair]), starts, sizes + 1)
+    return Tokens(words, classes, before * CLASSES + skip, starts, sizes + 1)
 
 
-def _log_chances(weights: np.ndarray, bias: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    logits = weights[contexts[0]]
-    for feature in contexts[1:]:
-        logits += weights[feature]
-    logits += bias
+def context_features() -> np.ndarray:
+    """Three features per context: the class before, the class before that (a skip), and a hash of both."""
+    before, skip = np.divmod(np.arange(CONTEXTS), CLASSES)
+    return np.stack([before, CLASSES + skip, 2 * CLASSES + (before * 31 + skip * 1009) % PAIRS])
+
+
+def log_chances(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log probability of each class in each context."""
+    logits = weights[context_features()].sum(axis=0) + bias
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
 def _learn_step(weights: np.ndarray, past: np.ndarray, bias: np.ndarray, contexts: np.ndarray,
                 classes: np.ndarray) -> None:
-    """One gradient step on a few thousand tokens, smaller for weights already moved much."""
-    error = -np.exp(_log_chances(weights, bias, contexts))
-    error[np.arange(len(classes)), classes] += 1
-    for feature in contexts:
+    """One gradient step on some thousand tokens, smaller for weights already moved much."""
+    seen = np.bincount(contexts * CLASSES + classes, minlength=CONTEXTS * CLASSES).reshape(CONTEXTS, CLASSES)
+    often = seen.sum(axis=1, keepdims=True)
+    error = (seen - often * np.exp(log_chances(weights, bias))).astype(np.float32)
+    slope, size = np.zeros_like(weights), np.zeros(len(weights))
+    for feature in context_features():
         order = np.argsort(feature, kind="stable")
-        ranked = feature[order]
-        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        slope = np.add.reduceat(error[order], first, axis=0) / np.sqrt(np.diff(np.append(first, len(order))))[:, None]
-        rows = ranked[first]
-        past[rows] += slope ** 2
-        weights[rows] += 0.1 * slope / np.sqrt(past[rows])
+        rows, first = np.unique(feature[order], return_index=True)
+        slope[rows] = np.add.reduceat(error[order], first, axis=0)
+        size[rows] = np.add.reduceat(often[order, 0], first)
+    slope /= np.sqrt(np.maximum(size, 1))[:, None]
+    past += slope ** 2
+    weights += (0.2 * slope / np.sqrt(past)).astype(np.float32)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -110,7 +115,7 @@ def train_weights(texts: DataFrame, bias: np.ndarray, mergers: int = 16) -> np.n
             tokens = read_tokens(binary(batch.column("text")))
             for at in range(0, len(tokens.words), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
-                _learn_step(weights, past, bias, tokens.contexts[:, part], tokens.classes[part])
+                _learn_step(weights, past, bias, tokens.contexts[part], tokens.classes[part])
                 steps += 1
         if steps:
             yield pa.RecordBatch.from_arrays([pa.array([(weights * steps).tobytes()]), pa.array([steps])],
@@ -169,10 +174,10 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     bias = np.log((tokens + 1) / (tokens.sum() + CLASSES)).astype(np.float32)
     least, common, often = _common(counts)
     shared = docs.sparkSession.sparkContext.broadcast((
-        train_weights(learned, bias), bias, np.log10(tokens + SMOOTH * (kinds + 1)), common, np.log10(often + SMOOTH)))
+        log_chances(train_weights(learned, bias), bias) / np.log(10), np.log10(tokens + SMOOTH * (kinds + 1)), common, np.log10(often + SMOOTH)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias, class_size, common, log_count = shared.value
+        chances, class_size, common, log_count = shared.value
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
@@ -181,12 +186,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
                 known = common[place] == words if len(common) else np.zeros(len(words), bool)
                 counted = np.where(known, log_count[place] if len(common) else 0, np.log10(SMOOTH))
-                chance = np.empty(len(words))
-                for k in range(0, len(words), STEP_TOKENS):
-                    own = slice(k, k + STEP_TOKENS)
-                    chances = _log_chances(weights, bias, read.contexts[:, own])
-                    chance[own] = chances[np.arange(len(chances)), read.classes[own]]
-                factor = chance / np.log(10) - class_size[read.classes]
+                factor = chances[read.contexts, read.classes] - class_size[read.classes]
                 rare = np.add.reduceat(~known, read.starts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(read.sizes), pa.array(read.sizes - rare),
