@@ -97,8 +97,10 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Callable[[Rows, np.ndarray],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [batch for batch in batches if len(batch)]
-        table = pa.Table.from_batches(parts).sort_by("id") if parts else None
-        marks = table.column("label").to_numpy() if parts else np.ones(1)
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts).sort_by("id")
+        marks = table.column("label").to_numpy()
         if len(set(marks)) < 2:
             weights, bias = np.zeros(BUCKETS), 20.0 if marks[0] else -20.0
         else:
@@ -110,6 +112,8 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Callable[[Rows, np.ndarray],
                                          ["weights", "bias"])
 
     found = sample.select("id", "text", "label").repartition(1).mapInArrow(run, "weights binary, bias double").first()
+    if found is None:
+        return np.zeros(BUCKETS, np.float32), 20.0
     return np.frombuffer(found.weights, np.float32), found.bias
 
 
