@@ -121,7 +121,7 @@ def validate_database(row_checks: DataFrame, unique_checks: DataFrame, foreign_c
                                                   F.col("n_violations").cast("long"), F.col("n_rows").cast("long"))
 
 
-def first_wins(rows: DataFrame, order: str, keys: list[list[str]], max_passes: int | None = None) -> DataFrame:
+def first_wins(rows: DataFrame, order: str, keys: list[list[str]]) -> DataFrame:
     """Rows kept when rows are inserted in ``order`` and a row is skipped if a kept earlier row has an equal key.
 
     Each key is a list of columns; a key with a null part never collides.
@@ -140,15 +140,13 @@ def first_wins(rows: DataFrame, order: str, keys: list[list[str]], max_passes: i
         return reduce(DataFrame.unionByName, outs).groupBy(order).agg(F.min("dup_key").alias("dup_key"))
 
     kept = cut_lineage(rows.join(blocked(rows), order, "left_anti").select(*rows.columns), "first-wins")
-    passes = 0
     while True:
-        passes += 1
         nxt = cut_lineage(rows.join(blocked(kept), order, "left_anti").select(*rows.columns), "first-wins")
         diff = (nxt.select(F.col(order).alias("_n"))
                 .join(kept.select(F.col(order).alias("_k")), F.col("_n") == F.col("_k"), "full_outer")
                 .filter(F.col("_n").isNull() | F.col("_k").isNull()).limit(1).count())
         kept = nxt
-        if diff == 0 or (max_passes is not None and passes >= max_passes):
+        if diff == 0:
             break
     return rows.join(blocked(kept), order, "left")
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .integrity import dense_ids, first_wins
-from .people import integer_ref, stored_branches
+from .people import integer_ref, stored_branches, strip
 
 
 def _blank_to_null(c):
-    t = F.trim(c)
+    t = strip(c)
     return F.when(t != "", t)
 
 

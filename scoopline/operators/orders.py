@@ -124,6 +124,9 @@ def resolve_order_lines(lines: DataFrame, headers: DataFrame, md: MasterData) ->
     return matched.unionByName(unmatched)
 
 
+MAX_QUANTITY = (1 << 31) - 1  # what the order line table holds
+
+
 @dataclass
 class OrderLoad:
     records: DataFrame
@@ -150,7 +153,10 @@ def load_orders(records: DataFrame, sources: DataFrame, md: MasterData, people:
     outcomes = cut_lineage(order_outcomes(sources, summary, branch_of, staff, people, as_of, first_id),
                            "order-outcomes")
     headers = create_order_headers(outcomes)
-    status = cut_lineage(resolve_order_lines(records, headers, md), "order-line-status")
+    status = resolve_order_lines(records, headers, md)
+    too_large = (F.col("status") == "loaded") & (F.col("quantity") > MAX_QUANTITY)
+    status = cut_lineage(status.withColumn("status", F.when(too_large, "bad_quantity").otherwise(F.col("status"))),
+                         "order-line-status")
     stored = status.filter(F.col("status") == "loaded").select("product_id", "order_id",
                                                               F.col("quantity").cast("int").alias("quantity"))
     n_lines = status.filter(F.col("status") == "loaded").groupBy("source").agg(

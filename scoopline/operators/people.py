@@ -30,9 +30,14 @@ from ..session import cut_lineage
 _INT = "^[+-]?[0-9]+$"
 
 
+def strip(c: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def integer_ref(c: Column) -> Column:
     """Trimmed text read as a whole number, else null."""
-    t = F.trim(c)
+    t = strip(c)
     return F.when(t.rlike(_INT), t.try_cast("long"))
 
 
@@ -96,8 +101,7 @@ class People:
                       roles.select("dni", "first_line"))
 
 
-def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = rules.HQ_NAME,
-                        max_passes: int | None = None) -> People:
+def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = rules.HQ_NAME) -> People:
     """Split the roster into people and roles; reject whole lines that break a rule."""
     stored = accepted_branches(branches).select(F.col("branch_id").alias("_bid"))
     hq = hq_branch_id(accepted_branches(branches), hq_name)
@@ -136,14 +140,12 @@ def load_people_by_role(roster: DataFrame, branches: DataFrame, hq_name: str = r
         return first.join(valid.select("line_no", "mail"), "line_no", "inner")
 
     contested = cut_lineage(creators_given(c_cand, None))
-    passes = 0
     while contested.limit(1).count() > 0:
-        passes += 1
         nxt = cut_lineage(creators_given(c_cand, blocked_lines(contested)))
         diff = (nxt.alias("n").join(contested.alias("o"), "dni", "full")
                 .filter(~F.col("n.line_no").eqNullSafe(F.col("o.line_no"))).limit(1).count())
         contested = nxt
-        if diff == 0 or (max_passes is not None and passes >= max_passes):
+        if diff == 0:
             break
     settled = creators_given(cand.join(contested_dnis, "dni", "left_anti"), None)
     creators = settled.unionByName(contested)

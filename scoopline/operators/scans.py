@@ -10,9 +10,13 @@ of per-partition offsets (one row per key and partition).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _PID = "_scan_pid"
 
 
@@ -23,9 +27,22 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 
 def _split(df: DataFrame, keys: list[str], order: list[str], n: int | None) -> DataFrame:
+    """Deal rows into ranges and number the ranges.
+
+    The result is stored: range boundaries are sampled anew each time a plan
+    runs, so ranks and offsets must be computed from one and the same split.
+    """
     parts = _partitions(df, n)
-    return (df.repartitionByRange(parts, *[F.col(c) for c in keys + order])
-            .withColumn(_PID, F.spark_partition_id()))
+    return cut_lineage(df.repartitionByRange(parts, *[F.col(c) for c in keys + order])
+                       .withColumn(_PID, F.spark_partition_id()), "scan-ranges")
+
+
+def _with_offsets(rows: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-range values to the rows of each key and range; null keys are keys like any other."""
+    match = [*keys, _PID]
+    right = offsets.withColumnsRenamed({c: f"_right_{c}" for c in match})
+    same = reduce(lambda x, y: x & y, [rows[c].eqNullSafe(right[f"_right_{c}"]) for c in match])
+    return rows.join(right, same).drop(*[f"_right_{c}" for c in match])
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank",
@@ -46,7 +63,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], rank_col: str
     if size_col:
         offsets = offsets.withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*keys)))
     cols = [*keys, _PID, "_offset"] + ([size_col] if size_col else [])
-    out = numbered.join(offsets.select(*cols), on=[*keys, _PID], how="inner")
+    out = _with_offsets(numbered, offsets.select(*cols), keys)
     return (out.withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("long"))
             .drop("_local_rank", "_offset", _PID))
 
@@ -65,7 +82,7 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], value:
     part_max = split.groupBy(*keys, _PID).agg(F.max(value).alias("_part_max"))
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.withColumn("_carry", F.max("_part_max").over(before)).drop("_part_max")
-    out = with_local.join(carry, on=[*keys, _PID], how="inner")
+    out = _with_offsets(with_local, carry, keys)
     return (out.withColumn(out_col, _greatest_nullable(F.col("_local_max"), F.col("_carry")))
             .drop("_local_max", "_carry", _PID))
 

@@ -68,7 +68,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = fresh_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:

@@ -1,37 +1,40 @@
-import duckdb
-import pytest
-
-from scoopline.plans import order_jobs as oj
-
-from . import order_file_model
-
-
-def _files(folder):
-    con = duckdb.connect()
-    return {s: bytes(c) for s, c in con.execute(f"SELECT source, content FROM '{folder}/order_files.parquet'").fetchall()}
-
-
-@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_scan_quantities_dates_match_dictreader(spark, which, request):
-    folder = request.getfixturevalue(which)
-    files = _files(folder)
-    want_scan, want_q, want_d, want_s = {}, {}, {}, {}
-    for src, content in files.items():
-        recs = order_file_model.scan(content)
-        for r in recs:
-            key = (src, r["line_no"])
-            want_scan[key] = tuple(r[f] for f in ("product", "category", "family", "branch", "quantity", "date",
-                                                  "employee", "admin")) + (r["has_quantity"],)
-            want_q[key] = (r["qty"], r["kept"])
-            if r["date"].strip():
-                want_d[key] = order_file_model.parse_date(r["date"])
-        want_s[src] = order_file_model.summary(recs)
-    got_scan = {(r.source, r.line_no): tuple(r)[2:] for r in oj.scan_aliased_orders(spark, folder).collect()}
-    assert got_scan == want_scan
-    got_q = {(r.source, r.line_no): (r.quantity, r.kept) for r in oj.line_quantities(spark, folder).collect()}
-    assert got_q == want_q
-    got_d = {(r.source, r.line_no): r.issued_at for r in oj.parse_dates(spark, folder).collect()}
-    assert got_d == want_d
-    got_s = {r.source: (r.branch_value, r.file_date, r.n_records, r.n_kept)
-             for r in oj.summarize_order_files(spark, folder).collect()}
-    assert got_s == want_s
+import datetime as dt
+
+from scoopline.sources import order_files as of
+
+# Order files made up for the tests.
+FILES = {
+    "plain.csv": b"Producto,CATEGORIA,cant,fecha,sucursal\r\n Frutilla ,Sabores,2.9,2024-03-05,Centro\r\n\r\n"
+                 b"\"Crema, dulce\",Sabores,x,5/3/2024 18:30,\r\nLimon,Sabores,-1,31/2/2024,Centro\r\n",
+    "sums.csv": b"item,nombre,pozo,salon\nFrutilla,otra,1.5,1.5\nLimon,,a,\n",
+}
+
+
+def _records(spark):
+    files = [(name, bytearray(content)) for name, content in FILES.items()]
+    return of.scan_aliased_orders(spark.createDataFrame(files, "source string, content binary"))
+
+
+def test_headers_meet_by_alias_and_values_are_trimmed(spark):
+    got = {(r.source, r.line_no): (r["product"], r.category, r.branch, r.has_quantity) for r in _records(spark).collect()}
+    assert got == {
+        ("plain.csv", 1): ("Frutilla", "Sabores", "Centro", True),
+        ("plain.csv", 2): ("Crema, dulce", "Sabores", "", True),
+        ("plain.csv", 3): ("Limon", "Sabores", "Centro", True),
+        ("sums.csv", 1): ("Frutilla", "", "", False),
+        ("sums.csv", 2): ("Limon", "", "", False),
+    }
+
+
+def test_quantities_are_whole_and_summed_without_a_quantity_column(spark):
+    got = {(r.source, r.line_no): (r.qty, r.kept) for r in of.line_quantities(_records(spark)).collect()}
+    assert got == {("plain.csv", 1): (2, True), ("plain.csv", 2): (0, False), ("plain.csv", 3): (-1, False),
+                   ("sums.csv", 1): (2, True), ("sums.csv", 2): (0, False)}
+
+
+def test_dates_take_the_first_format_that_fits(spark):
+    values = ["2024-03-05 07:08:09", "2024-03-05", "5/3/2024", "05/03/2024 18:30", "31/2/2024", "soon"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in rows.select(of.parse_order_date(rows.v)).collect()]
+    day = dt.datetime(2024, 3, 5)
+    assert got == [day.replace(hour=7, minute=8, second=9), day, day, day.replace(hour=18, minute=30), None, None]

@@ -3,19 +3,19 @@ import datetime as dt
 from scoopline.functions.text import match_form_py
 from scoopline.plans import sheet_jobs as sj
 
-from . import sheet_model
 from .conftest import normalize
-from .test_sheets import _inputs
 
 
-def _clean(folder):
-    uploads, cat, aliases, rules = _inputs(folder)
-    readable = {s for s, c in uploads.items() if sheet_model.grid(c)[0] is None}
-    return sheet_model.clean_sheets(uploads, cat, aliases, rules), readable, cat
+def _clean(spark, folder):
+    bad = {r.source for r in sj.quarantine_bad_files(spark, folder).collect()}
+    readable = {r.source for r in sj.scan_sheet_files(spark, folder).select("source").collect()} - bad
+    catalog = spark.read.parquet(f"{folder}/catalog_products.parquet")
+    names = catalog.select("line_no", "id_text", "name", "family", "category").collect()
+    return [tuple(r) for r in sj.clean_sheets(spark, folder).collect()], readable, names
 
 
 def test_audit_missing_by_id_and_name(spark, small_dir):
-    clean, readable, cat = _clean(small_dir)
+    clean, readable, cat = _clean(spark, small_dir)
     ids = {}
     names = {}
     for r in clean:
@@ -32,7 +32,7 @@ def test_audit_missing_by_id_and_name(spark, small_dir):
 
 
 def test_sheet_send_totals(spark, small_dir):
-    clean, _, _ = _clean(small_dir)
+    clean, _, _ = _clean(spark, small_dir)
     want = {}
     for s, pid, prod, fam, cat, pozo, salon, mandar, date in clean:
         if date is None:

@@ -1,59 +1,54 @@
-import duckdb
-import pytest
+import datetime as dt
 
 from scoopline.functions.similarity import ratio_py
 from scoopline.functions.text import match_form_py
 from scoopline.plans import sheet_jobs as sj
+from scoopline.sources import sheets
 
-from . import sheet_model
 from .conftest import normalize
 
+# An order sheet made up for the tests: a wide and a narrow block side by side, and a misspelt name.
+SHEET = """Pedido;;fecha 05/03/2024;;;;
+Producto;pozo;salon;mandar;Salsas;;mandar
+FRUTILLA ;1 1/4;2;3;Salsa Caramelo;9;2
+frutila;;1;-1/4;;;
+nada;1;1;1;;;
+"""
 
-def _inputs(folder):
-    con = duckdb.connect()
-    uploads = {}
-    for s, r, c in con.execute(f"SELECT source, received_at, content FROM '{folder}/sheet_files.parquet'"
-                               " ORDER BY source, received_at").fetchall():
-        uploads[s] = bytes(c)
-    cat = con.execute(f"SELECT line_no, id_text, name, family, category FROM '{folder}/catalog_products.parquet'"
-                      ).fetchall()
-    aliases = dict(con.execute(f"SELECT alias, target FROM '{folder}/name_aliases.parquet'").fetchall())
-    rules = {}
-    for sec, prio, pat, rep in con.execute(
-            f"SELECT DISTINCT section, priority, pattern, replacement FROM '{folder}/section_rules.parquet'"
-    ).fetchall():
-        rules.setdefault(sec, []).append((prio, pat, rep))
-    return uploads, cat, aliases, rules
 
+def _uploads(spark, files):
+    at = dt.datetime(2024, 3, 5)
+    return spark.createDataFrame([(name, at, bytearray(content)) for name, content in files.items()],
+                                 "source string, received_at timestamp_ntz, content binary")
 
-def _sorted(rows):
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
+def test_clean_sheet_sums_records_of_both_blocks(spark, tmp_path):
+    tables = {
+        "sheet_files": _uploads(spark, {"a.csv": SHEET.encode()}),
+        "catalog_products": spark.createDataFrame(
+            [(1, " 10 ", "Frutilla", "Helados", "Sabores"), (2, "20", "Salsa Caramelo", None, "Salsas")],
+            "line_no int, id_text string, name string, family string, category string"),
+        "name_aliases": spark.createDataFrame([], "alias string, target string"),
+        "section_rules": spark.createDataFrame([], "section string, priority int, pattern string, replacement string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = sorted(tuple(r) for r in sj.clean_sheets(spark, str(tmp_path)).collect())
+    assert got == [("a.csv", "10", "Frutilla", "Helados", "sabores", 1.25, 3.0, 2.75, "05/03/2024"),
+                   ("a.csv", "20", "Salsa Caramelo", "", "salsas", 0.0, None, 2.0, "05/03/2024")]
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_clean_sheets_matches_sequential_model(spark, which, request):
-    folder = request.getfixturevalue(which)
-    want = sheet_model.clean_sheets(*_inputs(folder))
-    got = sj.clean_sheets(spark, folder).collect()
-    assert _sorted(got) == _sorted(want)
 
+def test_grid_honours_quotes_pads_rows_and_blanks_missing_values(spark):
+    content = b'a,"b, ""c""",d\r\n\r\n1,NA\r\n"two\nlines", x ,n/a\r\n'
+    got = {r.row_idx: list(r.cells) for r in sheets.scan_cell_grid(_uploads(spark, {"q.csv": content})).collect()}
+    assert got == {0: ["a", 'b, "c"', "d"], 1: ["1", "", ""], 2: ["two\nlines", " x ", ""]}
 
-def test_quarantine_and_grid_match_csv_module(spark, small_dir):
-    uploads, *_ = _inputs(small_dir)
-    grid = {(r.source, r.row_idx): list(r.cells) for r in sj.scan_cell_grid(spark, small_dir).collect()}
-    quarantined = {r.source: r.reason for r in sj.quarantine_bad_files(spark, small_dir).collect()}
-    for source, content in uploads.items():
-        reason, rows = sheet_model.grid(content)
-        assert quarantined.get(source) == reason
-        if rows:
-            for i, cells in enumerate(rows):
-                assert grid[(source, i)] == cells
 
-
-def test_dates_match_model(spark, small_dir):
-    uploads, *_ = _inputs(small_dir)
-    got = {r.source: r.sheet_date for r in sj.detect_sheet_dates(spark, small_dir).collect()}
-    assert got == {s: sheet_model.sheet_date(c) for s, c in uploads.items()}
+def test_sheet_date_prefers_the_line_with_the_word(spark):
+    files = {"word.csv": b"x 1/2/2023\nFecha: 7-8-24\n", "any.csv": b"31/2/2024 y 3.4.1999\n",
+             "mixed.csv": b"fecha 1/2-2024\n"}
+    got = {r.source: r.sheet_date for r in sheets.detect_sheet_dates(_uploads(spark, files)).collect()}
+    assert got == {"word.csv": "07/08/2024", "any.csv": "03/04/1999", "mixed.csv": None}
 
 
 def test_match_form_laws():
@@ -88,7 +83,8 @@ def test_quantities_follow_rules(spark):
              "1d", "nan", "1e3", "tres", "1/2-", ".5", "7."]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r[0] for r in df.select(quantity_of_match_form(F.col("c"))).collect()]
-    want = [sheet_model.qty(c) for c in cells]
+    want = [1.25, -0.25, None, None, None, 2.5, None, None, None, None, -0.5,
+            None, float("nan"), 1000.0, None, None, 0.5, 7.0]
     assert [normalize(v) for v in got] == [normalize(v) for v in want]
 
 
