@@ -37,9 +37,13 @@ class Shape(NamedTuple):
 
 def word_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words between ASCII white space, of all texts in a row, and words per text."""
-    words = [text.split() for text in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()), sizes
+    parts, sizes = [np.zeros(0, np.uint64)], []
+    for at in range(0, len(texts), 200):  # the words themselves take far more memory than their hashes
+        words = [text.split() for text in texts[at:at + 200]]
+        own = list(map(len, words))
+        parts.append(np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, sum(own)))
+        sizes += own
+    return np.concatenate(parts), np.array(sizes, np.int64)
 
 
 def byte_units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
