@@ -246,26 +246,27 @@ def rekey_people(people: People, headers: DataFrame, deliveries: DataFrame, chan
     accepted = changes_map.join(refused, "dni", "left_anti")
     m = accepted.select(F.col("dni").alias("_old"), F.col("new_dni").alias("_new"))
 
-    def rewrite(df: DataFrame, table: str, cols: list[str]):
-        out = df
-        counts = []
+    moved = cut_lineage(m, "changed-keys")
+
+    def rewrite(df: DataFrame, table: str, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The table with new keys, and the number of rewritten cells per column, counted in one pass."""
+        hits = []
         for c in cols:
-            j = out.join(m, out[c] == m["_old"], "left")
-            counts.append((table, c, j.filter(F.col("_new").isNotNull()).count()))
-            out = j.withColumn(c, F.coalesce("_new", c)).drop("_old", "_new")
-        return out, counts
-
-    tables = {}
-    all_counts = []
-    for name, df, cols in [("person", people.person, ["dni"]), ("employee", people.employee, ["dni"]),
-                           ("admin", people.admin, ["dni"]), ("provider", people.provider, ["dni"]),
-                           ("order_headers", headers, ["issuer_dni", "admin_dni"]),
-                           ("deliveries", deliveries, ["provider_dni", "receiver_dni"]),
-                           ("order_changes", changes, ["admin_dni", "provider_dni", "receiver_dni"])]:
-        tables[name], counts = rewrite(df, name, cols)
-        all_counts += counts
-    spark = headers.sparkSession
-    counts_df = spark.createDataFrame(all_counts, "table_name string, column_name string, n_changed bigint")
+            df = df.join(moved.select(F.col("_old").alias(c), F.col("_new").alias(f"_new_{c}")), c, "left")
+            hits.append(F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                 F.count(f"_new_{c}").alias("n_changed")))
+        counts = df.agg(F.array(*hits).alias("hits")).select(F.inline("hits"))
+        return df.select(*(F.coalesce(f"_new_{c}", c).alias(c) if c in cols else c for c in names[table])), counts
+
+    sources = {"person": (people.person, ["dni"]), "employee": (people.employee, ["dni"]),
+               "admin": (people.admin, ["dni"]), "provider": (people.provider, ["dni"]),
+               "order_headers": (headers, ["issuer_dni", "admin_dni"]),
+               "deliveries": (deliveries, ["provider_dni", "receiver_dni"]),
+               "order_changes": (changes, ["admin_dni", "provider_dni", "receiver_dni"])}
+    names = {table: df.columns for table, (df, _) in sources.items()}
+    rewritten = {table: rewrite(df, table, cols) for table, (df, cols) in sources.items()}
+    tables = {table: out for table, (out, _) in rewritten.items()}
+    counts_df = reduce(DataFrame.unionByName, [counts for _, counts in rewritten.values()])
     tables["refused"] = refused
     return counts_df, tables
 

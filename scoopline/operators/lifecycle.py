@@ -3,9 +3,9 @@
 Everything that does not depend on the order's current state (roles of the
 issuer, admin and receiver, the backfill receiver of a branch, whether the
 order exists) is computed first with joins over whole tables. Only the
-state-dependent part is sequential: the change log is grouped by order once
-and folded in ``seq`` order with ``aggregate`` over the order's own sorted
-changes. A rejected change leaves the state as it was.
+state-dependent part is sequential: the change log is sorted by order and
+``seq`` and read in one pass (``replay``). A rejected change leaves the state
+as it was.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..session import spread
+from ..session import cut_lineage, spread
 from .people import People, role_flags
+from .replay import VERDICT_SCHEMA, judge
 from .reports import distinct_changes
 from .scans import rank_within
 
@@ -172,14 +173,6 @@ def backfill_deliveries(headers: DataFrame, deliveries: DataFrame, people: Peopl
                     F.when(~ok, F.lit("no_receiver")).alias("reason"))
 
 
-CHANGE_RESULT = ("array<struct<seq:bigint,verdict:string,reason:string,state_before:string,"
-                 "state_after:string,admin_after:string,ts:timestamp_ntz,changed:boolean>>")
-
-# Most changes an order's log may hand to one task; longer logs are replayed
-# chunk by chunk, each chunk starting from the state the previous one left.
-REPLAY_CHUNK = 100_000
-
-
 @dataclass
 class Replay:
     """Result of a replay: final state per order and one verdict row per change."""
@@ -188,146 +181,72 @@ class Replay:
     results: DataFrame
 
 
-def _fold(frame: DataFrame, changes_type) -> DataFrame:
-    """Fold ``changes`` of each row starting from (st0, adm0, has_d0, prov0, recv0)."""
-    prov = F.col("_prov")
-    exists = F.coalesce(F.col("has_order"), F.lit(False))
-    init = F.struct(F.col("st0").alias("st"), F.col("adm0").alias("adm"),
-                    F.coalesce(F.col("has_d0"), F.lit(False)).alias("has_d"),
-                    F.col("prov0").alias("prov"), F.col("recv0").alias("recv"),
-                    F.array().cast(CHANGE_RESULT).alias("out"))
-
-    def step(acc, x):
-        o, oa = acc["st"], acc["adm"]
-        n = F.coalesce(x["new_state"], o)
-        na = F.when(x["set_admin"], x["admin_dni"]).otherwise(oa)
-        result, t_reason = transition(o, oa, n, na)
-        backfill = _eq(result, D) & ~acc["has_d"]
-        u_reason = F.coalesce(
-            F.when(~exists, F.lit("no_order")), t_reason,
-            F.when(x["set_admin"] & ~F.col("issuer_ok"), F.lit("issuer_not_manager")),
-            F.when(x["set_admin"] & ~x["admin_ok"], F.lit("admin_not_active")),
-            F.when(backfill & F.col("bf_receiver").isNull(), F.lit("no_receiver")))
-        d_reason = F.coalesce(
-            F.when(~x["r_emp"], F.lit("receiver_not_active_employee")),
-            F.when(~exists | ~_eq(x["r_branch"], F.col("branch_id")), F.lit("receiver_wrong_branch")),
-            F.when(_eq(o, C), F.lit("order_cancelled")),
-            F.when(acc["has_d"], F.lit("duplicate_delivery")),
-            F.when(o.isNotNull() & ~_in(o, A, D), F.lit("needs_approved")))
-        is_u = x["kind"] == "update"
-        is_d = x["kind"] == "delivery"
-        reason = F.when(is_u, u_reason).when(is_d, d_reason).otherwise(F.lit("unknown_kind"))
-        ok = reason.isNull()
-        st = (F.when(ok & is_u, result).when(ok & is_d, F.when(_eq(o, A), F.lit(D)).otherwise(o))
-              .otherwise(o))
-        adm = F.when(ok & is_u, na).otherwise(oa)
-        new_d = ok & ((is_u & backfill) | is_d)
-        prov_n = F.when(new_d & is_u, prov).when(new_d & is_d, x["provider_dni"]).otherwise(acc["prov"])
-        recv_n = (F.when(new_d & is_u, F.col("bf_receiver")).when(new_d & is_d, x["receiver_dni"])
-                  .otherwise(acc["recv"]))
-        res = F.struct(x["seq"].alias("seq"), F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("verdict"),
-                       reason.alias("reason"), o.alias("state_before"), st.alias("state_after"),
-                       adm.alias("admin_after"), x["ts"].alias("ts"),
-                       (ok & ~st.eqNullSafe(o)).alias("changed"))
-        return F.struct(st.alias("st"), adm.alias("adm"), (acc["has_d"] | new_d).alias("has_d"),
-                        prov_n.alias("prov"), recv_n.alias("recv"), F.array_append(acc["out"], res).alias("out"))
-
-    changes = F.coalesce(F.col("changes"), F.array().cast(changes_type))
-    return frame.withColumn("f", F.aggregate(changes, init, step))
-
-
-_FACTS = ["order_id", "has_order", "stored_state", "branch_id", "issuer_ok", "bf_receiver", "_prov"]
-
-
-def _state_after(folded: DataFrame) -> DataFrame:
-    return folded.select(*_FACTS, F.col("f.st").alias("st0"), F.col("f.adm").alias("adm0"),
-                         F.col("f.has_d").alias("has_d0"), F.col("f.prov").alias("prov0"),
-                         F.col("f.recv").alias("recv0"))
-
-
-def _results_of(folded: DataFrame) -> DataFrame:
-    return folded.select("order_id", F.explode("f.out").alias("r")).select("order_id", "r.*")
-
-
 def replay_changes(changes: DataFrame, headers: DataFrame, deliveries: DataFrame, people: People,
-                   chunk: int = REPLAY_CHUNK) -> Replay:
-    """Fold each order's changes in ``seq`` order.
+                   as_of=rules.DEFAULT_AS_OF) -> Replay:
+    """Apply each order's changes in ``seq`` order.
 
-    State-independent facts (roles of the issuer, admin and receiver, the
+    Facts that no change alters (roles of the issuer, admin and receiver, the
     backfill receiver of the branch, whether the order exists) are joined to
-    each change first. Orders with at most ``chunk`` changes are folded in
-    one pass, one order per group. Longer logs are ranked without a
-    single-task window and replayed chunk by chunk, each chunk starting from
-    the state the previous chunk left, so no task holds more than ``chunk``
-    changes of one order.
+    the changes first. One streaming pass over the sorted changes then gives
+    the verdicts, which are stored once; final states are read off them.
     """
-    from ..session import cut_lineage
-
     log = normalized_changes(changes)
     flags = role_flags(people)
     adm_ok = flags.select(F.col("dni").alias("_a"), (F.col("active") & F.col("is_admin")).alias("_a_ok"))
-    log = (log.join(adm_ok, F.col("admin_dni") == F.col("_a"), "left")
-           .join(_receiver_facts(people), F.col("receiver_dni") == F.col("_r"), "left")
-           .withColumn("admin_ok", F.col("admin_dni").isNull() | F.coalesce("_a_ok", F.lit(False)))
-           .withColumn("r_emp", F.coalesce("_r_emp", F.lit(False)))
-           .withColumnRenamed("_r_branch", "r_branch"))
-    change = F.struct("seq", "kind", "new_state", "set_admin", "admin_dni", "provider_dni", "receiver_dni", "ts",
-                      "admin_ok", "r_emp", "r_branch")
     iss = flags.select(F.col("dni").alias("_i"), F.col("branch_id").alias("_ib"),
                        (F.col("active") & F.col("is_employee") & F.col("is_manager")).alias("_i_ok"))
-    first_d = (deliveries.groupBy("order_id")
-               .agg(F.min(F.struct("received_at", "provider_dni", "receiver_dni")).alias("_d")))
-    stored = (headers.select("order_id", "state", "admin_dni", "branch_id", "issuer_dni")
-              .join(iss, F.col("issuer_dni") == F.col("_i"), "left")
-              .join(branch_receivers(people), "branch_id", "left")
-              .join(first_d, "order_id", "left")
-              .select("order_id", F.lit(True).alias("has_order"), F.col("state").alias("stored_state"),
-                      "branch_id",
-                      (F.col("issuer_dni").isNull() | F.coalesce(F.col("_i_ok") & (F.col("_ib") == F.col("branch_id")),
-                                                                 F.lit(False))).alias("issuer_ok"),
-                      "bf_receiver", F.col("state").alias("st0"), F.col("admin_dni").alias("adm0"),
-                      F.col("_d.provider_dni").isNotNull().alias("has_d0"),
-                      F.col("_d.provider_dni").alias("prov0"), F.col("_d.receiver_dni").alias("recv0")))
-    sizes = log.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > chunk).select("order_id")
-    # Every order of the headers or the log, with its starting state.
-    start = (stored.join(sizes.select("order_id"), "order_id", "full")
-             .withColumn("has_order", F.coalesce("has_order", F.lit(False)))
-             .withColumn("_prov", default_provider(people)))
-    # The fold is CPU-bound per order; spread orders over all task slots so
-    # that a small log is not folded by a single coalesced task.
-    per_order = (spread(log.join(hot, "order_id", "left_anti"), "order_id").groupBy("order_id")
-                 .agg(F.array_sort(F.collect_list(change)).alias("changes")))
-    changes_type = per_order.schema["changes"].dataType
-    folded = _fold(start.join(hot, "order_id", "left_anti").join(per_order, "order_id", "left"), changes_type)
-    finals = [_state_after(folded)]
-    results = [_results_of(folded)]
-    if hot.limit(1).count():
-        ranked = rank_within(log.join(hot, "order_id", "left_semi"), ["order_id"], ["seq"], rank_col="_rank")
-        ranked = cut_lineage(ranked.withColumn("_chunk", ((F.col("_rank") - 1) / chunk).cast("long")),
-                             "replay-chunks")
-        state = cut_lineage(start.join(hot, "order_id", "left_semi"), "replay-state")
-        step_no = 0
-        while True:
-            part = ranked.filter(F.col("_chunk") == step_no)
-            if part.limit(1).count() == 0:
-                break
-            grouped = (spread(part, "order_id").groupBy("order_id")
-                       .agg(F.array_sort(F.collect_list(change)).alias("changes")))
-            done = cut_lineage(_fold(state.join(grouped, "order_id", "left"), changes_type)
-                               .select(*_FACTS, "st0", "f"), "replay-step")
-            results.append(_results_of(done))
-            state = _state_after(done)
-            step_no += 1
-        finals.append(state)
-    final = finals[0] if len(finals) == 1 else finals[0].unionByName(finals[1])
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    orders = final.select("order_id", "has_order", "stored_state", F.col("st0").alias("state"),
-                          F.col("adm0").alias("admin_dni"), F.col("prov0").alias("provider_dni"),
-                          F.col("recv0").alias("receiver_dni"))
-    return Replay(orders, out)
+    first_d = deliveries.groupBy("order_id").agg(
+        F.min(F.struct("received_at", "provider_dni", "receiver_dni")).alias("_d"))
+    issuer_ok = F.col("issuer_dni").isNull() | F.coalesce(F.col("_i_ok") & (F.col("_ib") == F.col("branch_id")),
+                                                          F.lit(False))
+    stored = cut_lineage(
+        headers.select("order_id", "state", "admin_dni", "branch_id", "issuer_dni")
+        .join(iss, F.col("issuer_dni") == F.col("_i"), "left")
+        .join(branch_receivers(people), "branch_id", "left").join(first_d, "order_id", "left")
+        .select("order_id", F.lit(True).alias("has_order"), F.col("state").alias("stored_state"),
+                F.col("admin_dni").alias("stored_admin"), "branch_id", issuer_ok.alias("issuer_ok"),
+                F.when(F.col("_d").isNotNull(), F.struct(*(F.col(f"_d.{c}").alias(c) for c in (
+                    "provider_dni", "receiver_dni", "received_at")))).alias("stored_delivery"),
+                F.struct(default_provider(people).alias("provider_dni"), F.col("bf_receiver").alias("receiver_dni"),
+                         F.lit(as_of).cast("timestamp_ntz").alias("received_at")).alias("backfill")), "replay-orders")
+    has_order = F.coalesce("has_order", F.lit(False))
+    facts = (log.join(adm_ok, F.col("admin_dni") == F.col("_a"), "left")
+             .join(_receiver_facts(people), F.col("receiver_dni") == F.col("_r"), "left")
+             .join(stored, "order_id", "left")
+             .select("order_id", "seq", "ts", "kind", "new_state", "set_admin", "admin_dni", "provider_dni",
+                     "receiver_dni", has_order.alias("has_order"), "stored_state", "stored_admin", "stored_delivery",
+                     "backfill", "issuer_ok", (F.col("admin_dni").isNull() | F.coalesce("_a_ok", F.lit(False)))
+                     .alias("admin_ok"), receiver_reason(has_order, F.col("branch_id")).alias("receiver_reason")))
+    results = cut_lineage(spread(facts, "order_id").sortWithinPartitions("order_id", "seq")
+                          .mapInArrow(judge, VERDICT_SCHEMA), "replay-verdicts")
+    results = results.withColumn("changed", (F.col("verdict") == "ok")
+                                 & ~F.col("state_before").eqNullSafe(F.col("state_after")))
+    last = results.groupBy("order_id").agg(F.max_by(F.struct(
+        F.col("state_after").alias("state"), F.col("admin_after").alias("admin_dni"),
+        F.struct(F.col("provider_after").alias("provider_dni"), F.col("receiver_after").alias("receiver_dni"),
+                 F.col("received_after").alias("received_at")).alias("delivery")), "seq").alias("last"))
+    seen = F.col("last").isNotNull()
+
+    def final(now: str, before: str) -> Column:
+        return F.when(seen, F.col(f"last.{now}")).otherwise(F.col(before))
+
+    orders = stored.join(last, "order_id", "full").select(
+        "order_id", has_order.alias("has_order"), "stored_state", final("state", "stored_state").alias("state"),
+        final("admin_dni", "stored_admin").alias("admin_dni"),
+        *(final(f"delivery.{c}", f"stored_delivery.{c}").alias(c)
+          for c in ("provider_dni", "receiver_dni", "received_at")))
+    return Replay(orders, results)
+
+
+def tables_after(replayed: Replay, headers: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
+    """Order and delivery tables as the replay leaves them, and the refused changes."""
+    now = replayed.orders.filter("has_order").select("order_id", "state", "admin_dni")
+    added = replayed.results.filter("new_delivery").select(
+        "order_id", F.col("provider_after").alias("provider_dni"), F.col("receiver_after").alias("receiver_dni"),
+        F.col("received_after").alias("received_at"))
+    return {"order_header": headers.drop("state", "admin_dni").join(now, "order_id"),
+            "delivery": deliveries.select(*DELIVERY_KEY).unionByName(added),
+            "rejected_changes": replayed.results.filter("verdict = 'rejected'").select("seq", "order_id", "reason")}
 
 
 def replay_order_changes(replayed: Replay) -> DataFrame:

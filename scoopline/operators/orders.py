@@ -176,3 +176,17 @@ def summarize_with_sources(records: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.select("source").distinct().join(s, "source", "left").select(
         "source", "branch_value", "file_date", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
         F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"))
+
+
+def load_tables(load: OrderLoad) -> dict[str, DataFrame]:
+    """What a load leaves behind: order tables, refused files and lines with the reason, and line counts."""
+    refused = F.col("status") != "loaded"
+    with_order = load.headers.select("source")
+    counts = (load.records.filter("kept").join(with_order, "source", "left_semi")
+              .agg(F.count(F.lit(1)).alias("lines_staged"))
+              .crossJoin(load.lines.agg(F.count(F.lit(1)).alias("lines_loaded"))))
+    return {"order_header": load.headers, "order_line": load.lines,
+            "rejected_files": load.outcomes.filter(refused).select("source", F.col("status").alias("reason")),
+            "rejected_lines": load.line_status.filter(refused).select("source", "line_no",
+                                                                     F.col("status").alias("reason")),
+            "line_counts": counts}

@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import csv
 import io
-import os
 from functools import cached_property
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.text import match_form
 from ..operators import catalog, sheet_parse
-from ..session import cut_lineage, local_path
+from ..session import cut_lineage
 from ..sources import sheets
+from ..sources.files import qualified
 
 CLEAN_COLUMNS = ["source", "product_id", "product", "family", "category", "pozo", "salon", "mandar",
                  "sheet_date"]
@@ -198,9 +199,10 @@ def write_clean_sheets(clean: DataFrame, sources: DataFrame, out_dir: str) -> Da
 
     Each sheet's rows (at most one per catalog row) go to one task, which
     writes ``<out_dir>/<source>/pedidos_suc_<stem>.csv``; a rerun replaces the
-    file with the same bytes. Returns one row per written data line.
+    file with the same bytes. ``out_dir`` may be on any store that pyarrow
+    can write (local or shared disk, HDFS, S3, GCS, Azure). Returns one row per written data line.
     """
-    root = local_path(out_dir)
+    root = qualified(clean.sparkSession, out_dir).rstrip("/").replace("s3a://", "s3://", 1)
     rows = sources.select("source").distinct().join(clean, "source", "left")
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -208,15 +210,16 @@ def write_clean_sheets(clean: DataFrame, sources: DataFrame, out_dir: str) -> Da
         data = pdf[pdf["product_id"].notna()].copy()
         keys = list(zip(data["category"], data["family"], data["product"], data["product_id"]))
         data = data.iloc[sorted(range(len(keys)), key=lambda i: keys[i])]
-        folder = os.path.join(root, source)
-        os.makedirs(folder, exist_ok=True)
+        store, base = fs.FileSystem.from_uri(root)
+        folder = f"{base}/{source}"
+        store.create_dir(folder, recursive=True)
         buf = io.StringIO()
         w = csv.writer(buf, lineterminator="\n")
         w.writerow(FILE_COLUMNS)
         for rec in data[FILE_COLUMNS].itertuples(index=False):
             w.writerow([_fmt(v) for v in rec])
-        with open(os.path.join(folder, clean_file_name(source)), "w", encoding="utf-8", newline="") as fh:
-            fh.write(buf.getvalue())
+        with store.open_output_stream(f"{folder}/{clean_file_name(source)}") as out:
+            out.write(buf.getvalue().encode())
         data = data.assign(line_no=range(1, len(data) + 1))
         return data[["source", "line_no"] + FILE_COLUMNS]
 

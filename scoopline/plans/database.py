@@ -19,8 +19,9 @@ from ..operators import orders as od
 from ..operators import people as pp
 from ..session import cut_lineage, fresh_path
 from ..sources import order_files as of
+from ..sources.files import exists
 from ..sources.sheets import read_sheet_folder
-from ..sources.tables_io import TableStore
+from ..sources.tables_io import TableStore, save_tables
 from ..tables import Inputs
 from . import cleaning
 
@@ -156,6 +157,7 @@ def rebuild_database(spark: SparkSession, folder: str, root: str | None = None,
             F.concat_ws(":", "source", "line_no").alias("input_position"), F.col("status").alias("reason")),
         "delivery": spark.createDataFrame([], "input_position string, reason string"),
     }
+    save_tables(rejected, f"{store.root}/rejected")
     return Rebuild(store, md, people, load, rejected)
 
 
@@ -163,8 +165,10 @@ def table_report(rb: Rebuild) -> DataFrame:
     """Rows stored and input rows rejected per table after a run."""
     from ..tables import DATABASE_SCHEMAS
 
-    rows = [(table, rb.store.read(table).count(), rb.rejected[table].count()) for table in DATABASE_SCHEMAS]
-    return rb.store.spark.createDataFrame(rows, "table_name string, n_rows bigint, n_rejected bigint")
+    spark, turned_away = rb.store.spark, f"{rb.store.root}/rejected"
+    rows = [(table, rb.store.read(table).count(), spark.read.parquet(f"{turned_away}/{table}").count())
+            for table in DATABASE_SCHEMAS]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_rejected bigint")
 
 
 def reload_data_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,8 +207,8 @@ def reload_data_only(spark: SparkSession, folder: str) -> DataFrame:
 def resume_order_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load order files in runs that skip sources already committed, as after a stop part way.
 
-    A file's header and lines are committed together, and its source is then
-    recorded in a ledger; a restart loads only sources missing from the
+    The ledger has one row per file with its order's header and lines, so both
+    are committed together; a restart loads only sources missing from the
     ledger, numbering new orders after the largest stored id. The first run
     here stops after the first half of the sources (by code point); two more
     runs follow, the last of which finds nothing to do.
@@ -218,7 +222,6 @@ def resume_order_load(spark: SparkSession, folder: str, root: str | None = None)
     half = sources.orderBy("source").limit(n // 2)
     root = root or fresh_path(spark, "resume")
     ledger_path = f"{root}/ledger"
-    results = []
 
     def run(limit_to: DataFrame | None) -> None:
         done = _read_ledger(spark, ledger_path)
@@ -229,8 +232,8 @@ def resume_order_load(spark: SparkSession, folder: str, root: str | None = None)
             return
         first_id = (done.agg(F.max("order_id")).first()[0] or 0) + 1
         load = od.load_orders(records.join(todo, "source", "left_semi"), todo, md, people, first_id=first_id)
-        load.result.write.mode("append").parquet(ledger_path)
-        results.append(load.result)
+        lines = load.lines.groupBy("order_id").agg(F.collect_list(F.struct("product_id", "quantity")).alias("lines"))
+        load.result.join(lines, "order_id", "left").write.mode("append").parquet(ledger_path)
 
     run(half)
     run(None)
@@ -239,13 +242,9 @@ def resume_order_load(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    import os
-
-    from ..session import local_path
-
     schema = ("source string, status string, order_id bigint, branch_id bigint, issuer_dni string, "
               "issued_at timestamp_ntz, n_lines bigint")
-    if not os.path.exists(local_path(path)):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

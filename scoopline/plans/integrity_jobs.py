@@ -10,8 +10,8 @@ from ..operators import integrity as ig
 from ..operators import master as ms
 from ..operators import people as pp
 from ..operators.lifecycle import normalized_changes
-from ..session import fresh_path
-from ..sources.tables_io import TableStore
+from ..session import cut_lineage, fresh_path
+from ..sources.tables_io import TableStore, save_tables
 from ..tables import DATABASE_SCHEMAS, Inputs
 from .people_jobs import stored_people
 
@@ -126,7 +126,7 @@ def delete_with_cascade(spark: SparkSession, folder: str, out_dir: str | None =
     people = stored_people(spark, folder)
     orders = t.order_headers.filter(F.col("state") == rules.CANCELLED).select("order_id")
     persons = people.person.filter(~F.col("active")).select("dni")
-    result = ig.delete_with_cascade(t.order_headers, t.order_lines, t.deliveries, people, orders, persons)
+    result = cut_lineage(ig.delete_with_cascade(t.order_headers, t.order_lines, t.deliveries, people, orders, persons))
     store = TableStore(spark, out_dir or fresh_path(spark, "after-delete"))
     deleted = result.filter(F.col("outcome") == "deleted")
     gone_orders = deleted.filter(F.col("kind") == "order").select(F.col("key").cast("long").alias("order_id"))
@@ -137,14 +137,19 @@ def delete_with_cascade(spark: SparkSession, folder: str, out_dir: str | None =
     for name, df in (("person", people.person), ("employee", people.employee), ("admin", people.admin),
                      ("provider", people.provider)):
         store.overwrite(name, df.join(gone_people, "dni", "left_anti"))
+    save_tables({"refused": result.filter("outcome = 'refused'").select("kind", "key", "blocked_by")}, store.root)
     return result.drop("blocked_by")
 
 
-def rekey_with_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop the dots from stored dnis and carry the new values to every referencing column."""
+def rekey_with_cascade(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Drop the dots from stored dnis and carry the new values to every referencing column.
+
+    Writes the changed tables and, as ``refused``, the changes that would collide.
+    """
     t = Inputs(spark, folder)
-    counts, _ = ig.rekey_people(stored_people(spark, folder), t.order_headers, t.deliveries, t.order_changes,
-                                F.regexp_replace(F.col("dni"), "\\.", ""))
+    counts, tables = ig.rekey_people(stored_people(spark, folder), t.order_headers, t.deliveries, t.order_changes,
+                                     F.regexp_replace(F.col("dni"), "\\.", ""))
+    save_tables(tables, out_dir or fresh_path(spark, "rekeyed"))
     return counts
 
 

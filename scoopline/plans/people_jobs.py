@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import people as pp
+from ..session import fresh_path
+from ..sources.tables_io import save_tables
 from ..tables import Inputs
 
 
@@ -13,8 +15,15 @@ def stored_people(spark: SparkSession, folder: str) -> pp.People:
     return pp.load_people_by_role(t.roster, t.branches)
 
 
-def load_people_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_people(spark, folder).outcomes
+def load_people_by_role(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the roster; write the people and role tables, the refused lines, and the number of lines per outcome."""
+    people = stored_people(spark, folder)
+    refused = people.outcomes.filter("outcome = 'rejected'").select("line_no", "dni", "reason")
+    save_tables({"person": people.person, "employee": people.employee, "admin": people.admin,
+                 "provider": people.provider, "rejected_lines": refused,
+                 "outcome_counts": people.outcomes.groupBy("outcome").count()},
+                out_dir or fresh_path(spark, "people"))
+    return people.outcomes
 
 
 def validate_hq_roles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """The order database as a folder of Parquet snapshots, one folder per table.
 
 Each write produces new segment folders and never overwrites a path that a
-running plan reads. A table's current snapshot is the list of segment
-folders in its ``_CURRENT`` pointer file: an append adds a segment (cost
-grows with the batch, not the table) and an overwrite replaces the list.
+running plan reads. A table's snapshots are numbered files in its folder
+``_snapshots``, each with the list of its segment folders; the last one
+counts. An append adds a segment (cost grows with the batch, not the table)
+and an overwrite starts a new list.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_dir, local_path
 from ..tables import DATABASE_SCHEMAS
+from .files import names_in, write_new
+
+
+def save_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write each table as Parquet to ``<root>/<name>``; a table that is there already is an error."""
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
 
 
 class TableStore:
@@ -23,15 +29,15 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self, table: str) -> str:
-        return os.path.join(local_path(self.root), table, "_CURRENT")
+    def _snapshots(self, table: str) -> list[int]:
+        return sorted(int(name) for name in names_in(self.spark, f"{self.root}/{table}/_snapshots") if name.isdigit())
 
     def segments(self, table: str) -> list[str]:
-        p = self._pointer(table)
-        if not os.path.exists(p):
+        found = self._snapshots(table)
+        if not found:
             return []
-        with open(p, encoding="utf-8") as fh:
-            return [ln.strip() for ln in fh if ln.strip()]
+        lines = self.spark.read.text(f"{self.root}/{table}/_snapshots/{found[-1]}")
+        return [f"{self.root}/{table}/{row.value}" for row in lines.collect()]
 
     def read(self, table: str) -> DataFrame:
         segs = self.segments(table)
@@ -47,11 +53,8 @@ class TableStore:
         return seg
 
     def _publish(self, table: str, segs: list[str]) -> None:
-        ensure_dir(f"{self.root}/{table}")
-        tmp = self._pointer(table) + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write("\n".join(segs))
-        os.replace(tmp, self._pointer(table))
+        number = max(self._snapshots(table), default=0) + 1
+        write_new(self.spark, f"{self.root}/{table}/_snapshots/{number}", "\n".join(s.rsplit("/", 1)[-1] for s in segs))
 
     def reset(self, tables=None) -> None:
         """Make every table (or the given ones) empty, keeping its declared schema."""

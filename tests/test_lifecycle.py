@@ -27,13 +27,19 @@ def _model(folder):
     return replay_model.replay(headers, dels, changes, person, emp, adm, prov)
 
 
-@pytest.mark.parametrize("which,chunk", [("small_dir", 100_000), ("odd_dir", 100_000), ("small_dir", 3)])
-def test_replay_matches_sequential_model(spark, which, chunk, request):
+@pytest.mark.parametrize("which,batch", [("small_dir", 10_000), ("odd_dir", 10_000), ("small_dir", 3)])
+def test_replay_matches_sequential_model(spark, which, batch, request):
     from scoopline.operators import lifecycle as lc
 
     folder = request.getfixturevalue(which)
     want, final = _model(folder)
-    r = lj.replayed(spark, folder, chunk)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, batch)
+    try:
+        r = lj.replayed(spark, folder)
+    finally:
+        spark.conf.set(size, before)
     got = {x.seq: (x.verdict, x.reason, x.state_after, x.admin_after)
            for x in lc.replay_order_changes(r).collect()}
     assert got == want
@@ -42,12 +48,9 @@ def test_replay_matches_sequential_model(spark, which, chunk, request):
     assert got_final == final
 
 
-def test_transition_table():
+def test_transition_table(spark):
     # every old state against every new state, with and without a first admin
     states = ["emitido", "aprobado", "preparado", "entregado", "cancelado"]
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     rows = [(o, n, oa, na) for o in states for n in states for oa, na in ((None, None), (None, "A1"), ("A1", "A1"))]
     from pyspark.sql import functions as F
 
@@ -58,6 +61,41 @@ def test_transition_table():
     got = [(r[0], r[1]) for r in df.select(F.when(reason.isNull(), res), reason).collect()]
     want = [replay_model.transition(o, oa, n, na) for o, n, oa, na in rows]
     assert got == want
+    from scoopline.operators.replay import move
+
+    one_by_one = [move(o, n, oa == na, oa is None and na is not None) for o, n, oa, na in rows]
+    assert [(None if why else state, why) for state, why in one_by_one] == want
+
+
+def test_replay_of_a_very_long_order(spark):
+    """100,000 made-up admin changes of one order take one pass and keep their order."""
+    from pyspark.sql import functions as F
+
+    from scoopline.operators import lifecycle as lc
+    from scoopline.operators.people import People
+
+    person = spark.createDataFrame([("1", "A", None, None, 1, True)],
+                                   "dni string, name string, birth_date date, mail string, branch_id long, active boolean")
+    staff = People(None, person, spark.createDataFrame([("1", True)], "dni string, is_manager boolean"),
+                   person.select("dni"), person.select("dni"), None)
+    headers = spark.createDataFrame([(7, "emitido", None, 1, "1")],
+                                    "order_id long, state string, admin_dni string, branch_id long, issuer_dni string")
+    deliveries = spark.createDataFrame([], "order_id long, provider_dni string, receiver_dni string, "
+                                           "received_at timestamp_ntz")
+    n = 100_000
+    text = lambda value: F.lit(value).cast("string")
+    changes = spark.range(1, n + 1).select(
+        F.col("id").alias("seq"), F.lit(7).cast("long").alias("order_id"), F.lit("update").alias("kind"),
+        F.when(F.col("id") == n, "entregado").alias("new_state"), (F.col("id") == 5).alias("set_admin"),
+        F.when(F.col("id") == 5, "1").alias("admin_dni"), text(None).alias("provider_dni"),
+        text(None).alias("receiver_dni"), F.lit("2026-01-02").cast("timestamp_ntz").alias("ts"))
+    r = lc.replay_changes(changes, headers, deliveries, staff)
+    states = {x.state_after: (x.low, x.high) for x in r.results.groupBy("state_after").agg(
+        F.min("seq").alias("low"), F.max("seq").alias("high")).collect()}
+    assert states == {"emitido": (1, 4), "aprobado": (5, n - 1), "entregado": (n, n)}
+    assert [(x.state, x.provider_dni, x.receiver_dni) for x in r.orders.collect()] == [("entregado", "1", "1")]
+    written = lc.tables_after(r, headers, deliveries)
+    assert written["delivery"].count() == 1 and written["rejected_changes"].count() == 0
 
 
 def test_validate_delivery_order_sql(spark, small_dir):
