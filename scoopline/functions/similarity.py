@@ -26,8 +26,17 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([ratio_py(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def length_band(length: int, cutoff: float) -> tuple[int, int]:
-    """Lengths b that can reach ``cutoff`` with a string of ``length`` (widened by one)."""
-    lo = int(length * cutoff / (2 - cutoff)) - 1
-    hi = int(length * (2 - cutoff) / cutoff) + 1
-    return max(lo, 1), hi
+@F.pandas_udf(T.StructType().add("similarity", T.DoubleType()).add("key", T.StringType()))
+def closest_other(text: pd.Series, key: pd.Series, keys: pd.Series) -> pd.DataFrame:
+    """The entry of ``keys`` other than ``key`` that is most similar to ``text``; ties go to the greatest."""
+    found = []
+    for own, known, others in zip(text, key, keys):
+        best, match = (None, None), difflib.SequenceMatcher(None, "", own)
+        for other in others:
+            if other != known:
+                match.set_seq1(other)
+                # The quick ratios are upper bounds of the similarity.
+                if best[0] is None or min(match.real_quick_ratio(), match.quick_ratio()) >= best[0]:
+                    best = max(best, (match.ratio(), other)) if best[1] else (match.ratio(), other)
+        found.append(best)
+    return pd.DataFrame(found, columns=["similarity", "key"])

@@ -10,8 +10,8 @@ size estimate allows and shuffles otherwise.
   last catalog line winning.
 * ``match_exact_alias``: token -> one alias hop -> catalog key.
 * ``match_fuzzy``: best catalog key by Ratcliff/Obershelp similarity at or
-  above a cutoff. Candidates are paired by an equi-join on allowed lengths
-  and pruned by a bounded native edit distance; both filters are lossless,
+  above a cutoff. Candidates are paired by an equi-join on unchanged parts,
+  then pruned by length and a bounded native edit distance; all are lossless,
   since ratio >= c implies 2*min(a,b) >= c*(a+b) and
   levenshtein <= (1-c)*(a+b). Only survivors are scored in Python.
 * ``match_in_section``: section rewrite rules first, then exact, then fuzzy.
@@ -19,11 +19,11 @@ size estimate allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions.similarity import similarity
+from ..functions.similarity import closest_other, similarity
 from ..functions.text import match_form
 
 
@@ -58,24 +58,64 @@ def match_exact_alias(tokens: DataFrame, aliases: DataFrame, index: DataFrame) -
             .select("token", "aliased", F.col("_k").alias("key")))
 
 
+def _pieces(text: str, cutoff: float) -> Column:
+    """Cut a key into so many parts that any text similar enough holds one of them unchanged.
+
+    Texts at ``cutoff`` differ by at most ``2 * (1 / cutoff - 1)`` inserted or
+    deleted characters per character of the key, and each of them can spoil
+    only one part.
+    """
+    size, parts = f"length({text})", f"(cast(length({text}) * {2 * (1 / cutoff - 1)} + 1e-9 as int) + 1)"
+    return F.expr(f"""transform(sequence(0, {parts} - 1), i -> substring({text}, cast(i * {size} div {parts} as int) + 1,
+        cast((i + 1) * {size} div {parts} - i * {size} div {parts} as int)))""")
+
+
 def match_fuzzy(misses: DataFrame, index: DataFrame, cutoff: float = rules.FUZZY_CUTOFF) -> DataFrame:
-    """Best catalog key per token with similarity >= ``cutoff``; ties to the greatest key."""
+    """Best catalog key per (token, aliased) row whose ``aliased`` text has similarity >= ``cutoff`` to it.
+
+    Ties go to the greatest key. Only texts that share a part of a key and
+    have a fitting length are compared; see ``_pieces``.
+    """
     c = float(cutoff)
-    toks = (misses.select("token").filter(F.col("token") != "").distinct()
-            .withColumn("_tl", F.length("token")))
-    keys = (index.select(F.col("key").alias("k")).filter(F.col("k") != "")
-            .withColumn("_kl", F.length("k")))
-    lo = F.greatest(F.floor(F.col("_kl") * c / (2 - c)) - 1, F.lit(1)).cast("int")
-    hi = (F.ceil(F.col("_kl") * (2 - c) / c) + 1).cast("int")
-    bands = keys.withColumn("_tl", F.explode(F.sequence(lo, hi)))
-    pairs = toks.join(bands, "_tl", "inner").filter(
-        2 * F.least("_tl", "_kl") >= c * (F.col("_tl") + F.col("_kl")) - 1e-9)
-    bound = F.floor((1 - c) * (F.col("_tl") + F.col("_kl")) + 1e-9).cast("int")
-    near = pairs.withColumn("_bound", bound).filter(F.expr("levenshtein(k, token, _bound)") >= 0)
-    scored = near.withColumn("similarity", similarity(F.col("k"), F.col("token"))).filter(
-        F.col("similarity") >= c)
-    best = scored.groupBy("token").agg(F.max(F.struct("similarity", "k")).alias("b"))
-    return best.select("token", F.col("b.k").alias("key"), F.col("b.similarity").alias("similarity"))
+    misses = misses.select("token", "aliased").filter(F.col("token") != "").distinct()
+    keys = index.select(F.col("key").alias("k")).filter(F.col("k") != "").distinct()
+    parts = keys.select("k", F.explode(F.array_distinct(_pieces("k", c))).alias("part"))
+    widths = parts.select(F.collect_set(F.length("part"))).scalar()
+    cuts = F.flatten(F.transform("widths", lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("text") - n + 1, F.lit(1))), lambda at: F.substring("text", at, n))))
+    texts = (misses.select(F.col("aliased").alias("text")).filter(F.col("text") != "").distinct()
+             .withColumn("widths", widths).select("text", F.explode(F.array_distinct(cuts)).alias("part")))
+    both = F.length("k") + F.length("text")
+    near = (texts.join(parts, "part")
+            .filter(2 * F.least(F.length("k"), F.length("text")) >= c * both - 1e-9)
+            .select("text", "k", F.floor((1 - c) * both + 1e-9).cast("int").alias("_bound")).distinct()
+            .filter(F.expr("levenshtein(k, text, _bound)") >= 0))
+    scored = near.withColumn("similarity", similarity(F.col("k"), F.col("text"))).filter(F.col("similarity") >= c)
+    best = scored.groupBy("text").agg(F.max(F.struct("similarity", "k")).alias("b"))
+    return misses.join(best, F.col("aliased") == F.col("text")).select(
+        "token", F.col("b.k").alias("key"), F.col("b.similarity").alias("similarity"))
+
+
+def fuzzy_match_audit(misses: DataFrame, index: DataFrame, cutoff: float = rules.FUZZY_CUTOFF,
+                      block: int = 500) -> DataFrame:
+    """For each fuzzy match, the next best key and how much less similar it is.
+
+    Every matched text is compared with all keys, ``block`` keys at a time,
+    so that no task needs the whole catalog.
+    """
+    matched = match_fuzzy(misses, index, cutoff).join(misses.select("token", "aliased").distinct(), "token")
+    keys = index.select(F.col("key").alias("k")).filter(F.col("k") != "").distinct()
+    n_blocks = keys.select(F.ceil(F.count(F.lit(1)) / block).cast("int")).scalar()
+    blocks = (keys.groupBy(F.pmod(F.xxhash64("k"), n_blocks).cast("int").alias("block"))
+              .agg(F.collect_list("k").alias("keys")))
+    compared = (matched.select("aliased", "key").distinct()
+                .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).join(blocks, "block")
+                .withColumn("next", closest_other("aliased", "key", "keys")))
+    following = compared.groupBy(F.col("aliased").alias("_a"), F.col("key").alias("_k")).agg(F.max("next").alias("next"))
+    return matched.join(following, (F.col("aliased") == F.col("_a")) & (F.col("key") == F.col("_k")), "left").select(
+        "token", "key", "similarity", F.col("next.key").alias("runner_up"),
+        F.col("next.similarity").alias("runner_up_similarity"),
+        (F.col("similarity") - F.col("next.similarity")).alias("margin"))
 
 
 def token_matches(tokens: DataFrame, aliases: DataFrame, index: DataFrame,

@@ -61,10 +61,7 @@ def resolve_product_keys(scanned: DataFrame, categories: DataFrame, families: Da
               .when(F.col("dup_key") == 1, F.lit("duplicate_name"))
               .when(F.col("family").isNotNull() & F.col("family_id").isNull(), F.lit("warned"))
               .otherwise(F.lit("loaded")))
-    reason = (F.when(F.col("category_id").isNull(), F.lit("unknown_category"))
-              .when(F.col("dup_key") == 0, F.lit("duplicate_id"))
-              .when(F.col("dup_key") == 1, F.lit("duplicate_name"))
-              .when(F.col("family").isNotNull() & F.col("family_id").isNull(), F.lit("unknown_family")))
+    reason = F.when(status == "rejected", "unknown_category").when(status == "warned", "unknown_family")
     return j.select("line_no", "product_id", "category_id", "family_id", status.alias("status"),
                     reason.alias("reason"), "name")
 

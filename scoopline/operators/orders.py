@@ -24,8 +24,9 @@ def infer_branch(sources: DataFrame, summary: DataFrame, branches: DataFrame, pe
     """Branch per source by tiers: branch value, file name, fully staffed branch, lowest branch."""
     s = sources.select("source").distinct().join(summary.select("source", "branch_value"), "source", "left")
     b = branches.select("branch_id", F.lower("name").alias("_n"), F.lower("locality").alias("_l"), "file_key")
-    t1 = (s.join(b, (F.lower(F.col("branch_value")) == F.col("_n")) | (F.lower(F.col("branch_value")) == F.col("_l")),
-                 "inner").groupBy("source").agg(F.min("branch_id").alias("_t1")))
+    places = b.select("branch_id", F.explode(F.array("_n", "_l")).alias("_place"))
+    t1 = (s.join(places, F.lower(F.col("branch_value")) == F.col("_place"))
+          .groupBy("source").agg(F.min("branch_id").alias("_t1")))
     keys = b.filter(F.col("file_key").isNotNull()).select("branch_id", "file_key")
     t2 = (s.join(keys, F.lower(F.col("source")).contains(F.col("file_key")), "inner")
           .groupBy("source").agg(F.min("branch_id").alias("_t2")))

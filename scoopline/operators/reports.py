@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import rules
 from .scans import rank_within, running_max_before
 
 
@@ -53,6 +54,38 @@ def top_products_by_branch(lines: DataFrame, headers: DataFrame, k: int = 5) ->
             .select("branch_id", F.col("rank").cast("int"), "product_id", "units"))
 
 
+def forecast_branch_demand(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Units expected next month per branch and product: the mean over all months, idle ones counted as zero.
+
+    ``backtest`` is what the same rule, fitted without the last month, gives
+    for that month; ``actual`` is what was sold in it.
+    """
+    monthly = positive_lines_of_stored_orders(lines, headers)
+    first, last = (monthly.select(pick("month")).scalar() for pick in (F.min, F.max))
+    n_months = F.months_between(last, first).cast("int") + 1
+    totals = monthly.groupBy("branch_id", "product_id").agg(
+        F.sum("units").alias("units"), F.sum(F.when(F.col("month") == last, F.col("units")).otherwise(0)).alias("actual"))
+    return totals.select(
+        "branch_id", "product_id", F.add_months(last, 1).alias("month"), (F.col("units") / n_months).alias("forecast"),
+        F.col("actual").cast("long").alias("actual"),
+        F.when(n_months > 1, (F.col("units") - F.col("actual")) / F.nullif(n_months - 1, F.lit(0))).alias("backtest"))
+
+
+def picking_list(final_orders: DataFrame, headers: DataFrame, lines: DataFrame, products: DataFrame,
+                 categories: DataFrame) -> DataFrame:
+    """Units to prepare per branch and product over the orders that are approved but not yet prepared."""
+    open_orders = (final_orders.filter(F.col("state") == rules.APPROVED).select("order_id").distinct()
+                   .join(headers.select("order_id", "branch_id", "issued_at").distinct(), "order_id"))
+    per_order = lines.filter("quantity > 0").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+    wanted = per_order.join(open_orders, "order_id").groupBy("branch_id", "product_id").agg(
+        F.sum("units").cast("long").alias("units"), F.count_distinct("order_id").alias("n_orders"),
+        F.min("issued_at").alias("oldest_issued_at"))
+    names = products.join(categories.withColumnRenamed("name", "category"), "category_id", "left").select(
+        "product_id", F.col("name").alias("product"), "category")
+    return wanted.join(names, "product_id", "left").select(
+        "branch_id", "product_id", "product", "category", "units", "n_orders", "oldest_issued_at")
+
+
 def branch_order_funnel(headers: DataFrame) -> DataFrame:
     """Orders per branch and stored state, with the state's share of the branch."""
     counts = headers.groupBy("branch_id", "state").agg(F.count(F.lit(1)).alias("n_orders"))

@@ -175,6 +175,26 @@ def catalog_coverage_by_branch(sources: DataFrame, clean: DataFrame, index: Data
             .withColumn("coverage", F.col("n_products") / n_keys))
 
 
+def stock_used_between_sheets(clean: DataFrame, branches: DataFrame) -> DataFrame:
+    """Stock used per branch and product from each sheet to the next one that lists the product.
+
+    Used is the stock counted on the earlier sheet, plus what it asked to be
+    sent, less the stock counted now. Sheets follow each other by date, then
+    by source. A negative value is a miscount or stock from elsewhere.
+    """
+    counted = (clean.filter(F.col("sheet_date").isNotNull() & F.col("salon").isNotNull())
+               .groupBy("source", "product_id", F.to_date("sheet_date", "dd/MM/yyyy").alias("day"))
+               .agg(F.sum(F.col("pozo") + F.col("salon")).alias("stock_now"), F.sum("mandar").alias("asked")))
+    located = branch_of_source(counted.select("source").distinct(), branches).filter("branch_id is not null")
+    order = Window.partitionBy("branch_id", "product_id").orderBy("day", "source")
+    steps = counted.join(located, "source").select(
+        "*", *(F.lag(c).over(order).alias(name) for c, name in (
+            ("source", "prev_source"), ("day", "prev_day"), ("stock_now", "stock_before"), ("asked", "sent"))))
+    return steps.filter("prev_source is not null").select(
+        "branch_id", "product_id", "source", "prev_source", F.date_diff("day", "prev_day").alias("days"),
+        "stock_before", "sent", "stock_now", (F.col("stock_before") + F.col("sent") - F.col("stock_now")).alias("used"))
+
+
 # Columns of a written clean-sheet file, in order.
 FILE_COLUMNS = ["product_id", "product", "family", "category", "pozo", "salon", "mandar", "sheet_date"]
 WRITTEN_SCHEMA = ("source string, line_no int, product_id string, product string, family string, "

@@ -42,6 +42,11 @@ SELECT branch_id, CAST(rank AS INTEGER) AS rank, product_id, units FROM r WHERE
 """
 
 
+def forecast_branch_demand(spark: SparkSession, folder: str) -> DataFrame:
+    t = Inputs(spark, folder)
+    return reports.forecast_branch_demand(t.order_lines, t.order_headers)
+
+
 def branch_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.branch_order_funnel(Inputs(spark, folder).order_headers)
 

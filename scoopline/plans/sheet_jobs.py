@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog
 from ..session import cut_lineage, fresh_path
 from ..sources import sheets
+from ..sources.tables_io import save_tables
 from ..tables import Inputs
 from . import cleaning
 
@@ -73,6 +74,13 @@ def match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.match_fuzzy(exact.filter(F.col("key").isNull()), p.index, p.cutoff)
 
 
+def fuzzy_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runner-up and margin of every fuzzy match, to review risky ones before they reach orders."""
+    p = _pipeline(spark, folder)
+    exact = cut_lineage(catalog.match_exact_alias(p.token_table(), p.name_aliases, p.index), "exact-matches")
+    return catalog.fuzzy_match_audit(exact.filter(F.col("key").isNull()), cut_lineage(p.index, "catalog-index"), p.cutoff)
+
+
 def match_in_section(spark: SparkSession, folder: str) -> DataFrame:
     p = _pipeline(spark, folder)
     return p.matched.filter(F.col("key").isNotNull()).select("source", "row_idx", "col_idx", "key", "method")
@@ -91,8 +99,22 @@ def sum_product_measures(spark: SparkSession, folder: str) -> DataFrame:
     return _pipeline(spark, folder).sums
 
 
-def clean_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return _pipeline(spark, folder).clean
+def clean_sheets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clean all sheets; write a CSV per readable sheet, the unreadable ones with reasons, and the number of both."""
+    p = _pipeline(spark, folder)
+    target = out_dir or fresh_path(spark, "cleaned")
+    p.clean = cut_lineage(p.clean, "clean-rows")
+    failed = cut_lineage(sheets.quarantine_bad_files(p.sheet_files), "unreadable-sheets")
+    written = cleaning.write_clean_sheets(p.clean, p.readable_sources, f"{target}/files")
+    counts = p.readable_sources.agg(F.count_distinct("source").alias("processed")).crossJoin(
+        failed.agg(F.count_distinct("source").alias("failed")))
+    save_tables({"lines": written, "unreadable": failed, "counts": counts}, target)
+    return p.clean
+
+
+def stock_used_between_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """What each branch used of each product between one order sheet and its next."""
+    return cleaning.stock_used_between_sheets(_pipeline(spark, folder).clean, Inputs(spark, folder).branches)
 
 
 def clean_one_sheet(spark: SparkSession, folder: str, source: str | None = None,

@@ -111,11 +111,17 @@ def test_fuzzy_agrees_with_difflib(spark):
             tokens.add("".join(t))
     tokens |= {"zzz", "choco", "dulce leche", "frutillas"}
     idx = spark.createDataFrame([(k,) for k in keys], "key string")
-    toks = spark.createDataFrame([(t,) for t in sorted(tokens)], "token string")
+    toks = spark.createDataFrame([(t, t) for t in sorted(tokens)] + [("nickname", "frutila")],
+                                 "token string, aliased string")
     got = {r.token: (r.key, r.similarity) for r in catalog.match_fuzzy(toks, idx, 0.88).collect()}
     want = {}
     for t in tokens:
         best = max(((ratio_py(k, t), k) for k in keys))
         if best[0] >= 0.88:
             want[t] = (best[1], best[0])
+    want["nickname"] = ("frutilla", ratio_py("frutilla", "frutila"))
     assert got == want
+    for r in catalog.fuzzy_match_audit(toks, idx, 0.88, block=3).collect():
+        text = "frutila" if r.token == "nickname" else r.token
+        second = max((ratio_py(k, text), k) for k in keys if k != r.key)
+        assert (r.runner_up_similarity, r.runner_up) == second and r.margin == r.similarity - second[0]
