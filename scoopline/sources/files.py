@@ -28,6 +28,15 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(where)] if store.exists(where) else []
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    store, where = _open(spark, path)
+    stream = store.open(where)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_new(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears at once with all its text; an existing file is an error."""
     store, where = _open(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import DATABASE_SCHEMAS
-from .files import names_in, write_new
+from .files import names_in, read_text, write_new
 
 
 def save_tables(tables: dict[str, DataFrame], root: str) -> None:
@@ -36,8 +36,8 @@ class TableStore:
         found = self._snapshots(table)
         if not found:
             return []
-        lines = self.spark.read.text(f"{self.root}/{table}/_snapshots/{found[-1]}")
-        return [f"{self.root}/{table}/{row.value}" for row in lines.collect()]
+        listed = read_text(self.spark, f"{self.root}/{table}/_snapshots/{found[-1]}")
+        return [f"{self.root}/{table}/{name}" for name in listed.splitlines()]
 
     def read(self, table: str) -> DataFrame:
         segs = self.segments(table)
