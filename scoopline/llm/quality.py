@@ -45,7 +45,7 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     target = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
     spread = scores.std() + 1e-9
     inputs = np.stack([scores / spread, np.ones(len(scores))], axis=1)
-    found = np.array([1.0, 0.0])
+    found = np.zeros(2)  # from even odds the steps do not run away
     for _ in range(50):
         chance = sigmoid(inputs @ found)
         bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
@@ -85,12 +85,17 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Callable[[Rows, np.ndarray],
     """Fit a model of ``label`` (0 or 1) on at most ``max_rows`` labelled documents, half of each class.
 
     The sample is drawn by a hash of the id, so it is the same at each run.
+    Its classes may be mixed otherwise than all labels; the bias makes up for
+    that, so a score means the same chance however many labels there are.
     ``use`` restricts the labels to learn from. Without labels of both
     classes the model gives every document the only class seen, or 1.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     known = known.where(F.col("id").isNotNull() & (F.lit(True) if use is None else use))
-    drawn = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(max_rows // 2)
+    half = max_rows // 2
+    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    undrawn = float(np.log(max(sizes.get(1, 0), half) / max(sizes.get(0, 0), half)))
+    drawn = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(half)
              for value in (0, 1)]
     sample = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(
         F.broadcast(drawn[0].union(drawn[1])), "id")
@@ -107,6 +112,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Callable[[Rows, np.ndarray],
             texts = table.column("text").cast(pa.binary()).to_pylist()
             rows = [row for at in range(0, len(texts), 100) for row in sparse_rows(texts[at:at + 100])]
             weights, bias = fit(rows, marks)
+            bias += undrawn
         weights[0] = 0
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()]), pa.array([float(bias)])],
                                          ["weights", "bias"])

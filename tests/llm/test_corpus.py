@@ -186,3 +186,14 @@ def test_quality_models_on_held_out_rows(spark, fit, docs):
     assert score_documents(docs, model).where("score between 0 and 1").count() == docs.count()
     unlabelled = learn(table, table.where("false"), fit)
     assert score_documents(table, unlabelled).where("score < 0.99").count() == 0
+
+
+@pytest.mark.parametrize("fit", [fit_logistic, fit_embeddings])
+def test_quality_scores_hold_when_labels_grow(spark, fit):
+    pick = random.Random(4)
+    words = ["river", "stone", "moon", "light", "over", "salt", "green", "house"]
+    made = [(i, " ".join(pick.choices(words, k=30)), int(i % 7 > 0)) for i in range(2800)]
+    table = spark.createDataFrame(made, "doc_id long, text string, quality int").cache()
+    few, many = (score_documents(table, learn(table.drop("quality"), table.where(F.col("doc_id") < n), fit, max_rows=700))
+                 .agg(F.avg("score")).first()[0] for n in (400, 2800))
+    assert abs(few - 6 / 7) < 0.08 and abs(many - 6 / 7) < 0.08
