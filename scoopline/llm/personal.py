@@ -73,16 +73,55 @@ def _certain(text: str) -> Iterator[tuple[str, int, int, float]]:
                 yield "phone", m.start(), m.end(), 1.0
 
 
+def _cards_among_digits(run: str) -> Iterator[tuple[int, int, float]]:
+    """Card numbers that other numbers stand next to, each made of whole groups of digits.
+
+    Groups that fit at several places are first read as numbers side by side;
+    others are added only where they cover digits not covered yet. Groups
+    shorter than cards have them weigh less, as in dates and phone numbers.
+    """
+    groups, fits, covered = list(re.finditer("[0-9]+", run)), [], set()
+    for first in range(len(groups)):
+        digits = ""
+        for last in range(first, len(groups)):
+            digits += groups[last][0]
+            if len(digits) > 19:
+                break
+            if len(digits) >= 14 and luhn(digits):
+                fits.append((first, last))
+    for apart in (True, False):
+        for first, last in fits:
+            own = set(range(first, last + 1))
+            if own.isdisjoint(covered) if apart else own - covered:
+                covered |= own
+                sizes = [len(group[0]) for group in groups[first:last + 1]]
+                usual = min(sizes[:-1], default=4) >= 4 and sizes[-1] >= 3
+                yield groups[first].start(), groups[last].end(), 0.6 if usual else 0.3
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without the words or numbers after them that look like further groups."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        part, at = m[0], m.start() + 4
+        while len(plain := part.replace(" ", "")) >= 15:
+            if len(plain) <= 34 and mod97(part):
+                at = m.start() + len(part)
+                yield m.start(), at
+                break
+            part = part.rpartition(" ")[0]
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     """Weaker candidates with the score of their form alone."""
+    accounts = list(_ibans(text))
+    for start, end in accounts:
+        yield "iban", start, end, 0.7
     for m in _DIGITS.finditer(text):
-        if len(m[0]) >= 29:  # several numbers side by side
-            for part in re.finditer("[0-9]{14,19}(?![0-9])", m[0]):
-                if luhn(part[0]):
-                    yield "card", m.start() + part.start(), m.start() + part.end(), 0.6
-    for m in _IBAN.finditer(text):
-        if 15 <= len(m[0].replace(" ", "")) <= 34 and mod97(m[0]):
-            yield "iban", m.start(), m.end(), 0.7
+        if len(m[0]) > 14:
+            for start, end, score in _cards_among_digits(m[0]):
+                if not _overlaps(accounts, m.start() + start, m.start() + end):
+                    yield "card", m.start() + start, m.start() + end, score
     for kind, pattern in (("phone", _GROUPED_PHONE), ("national_id", _NATIONAL_ID)):
         for m in pattern.finditer(text):
             yield kind, m.start(), m.end(), 0.3

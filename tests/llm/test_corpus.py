@@ -132,6 +132,22 @@ def test_personal_data(docs, none):
     assert found.count() == docs.count() and find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("text, want", [  # numbers made up for the test
+    ("4111111111111111 12/27", ["4111111111111111"]),
+    ("2024-05-01 4111111111111111", ["4111111111111111"]),
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1111 5500 0000 0000 0004", ["4111 1111 1111 1111", "5500 0000 0000 0004"]),
+    ("4111-1111-1111-1111 4111-1111-1111-1111", ["4111-1111-1111-1111"] * 2),
+    ("7 " * 30 + "4111111111111111", ["4111111111111111"]),
+    ("ES91 2100 0418 4502 0005 1332 EUR", ["ES91 2100 0418 4502 0005 1332"]),
+    ("ES91 2100 0418 4502 0005 1332 DE89 3704 0044 0532 0130 00",
+     ["ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"]),
+    ("2024-05-01 2024-05-02 2024-05-03, 212-555-0100 212-555-0101 212-555-0102", []),
+])
+def test_numbers_next_to_others(text, want):
+    assert [text[a:b] for kind, a, b, _, _ in find_spans(text) if kind in ("card", "iban")] == want
+
+
 def test_encoding_and_decoding(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
