@@ -1,4 +1,4 @@
-"""Named corpus jobs ``job(spark, folder)`` over the tables ``documents`` and ``labels``."""
+"""Named corpus jobs ``job(spark, folder)`` over the tables ``documents``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from scoopline.llm.bpe import encode_documents
 from scoopline.llm.exact import exact_duplicates
 from scoopline.llm.language_model import score_texts
+from scoopline.llm.nearest import nearest_vectors
 from scoopline.llm.packing import pack_documents
 from scoopline.llm.passages import remove_repeated_passages
+from scoopline.llm.periods import collapse_runs
 from scoopline.llm.personal import find_personal_data
 from scoopline.llm.quality import fit_embeddings, fit_logistic, learn, score_documents
 from scoopline.llm.simhash import simhash_components
 from scoopline.llm.suffixes import remove_repeated_strings
+from scoopline.llm.vectors import finite, whole_numbers
+from scoopline.llm.whitening import whiten_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +106,39 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = score_texts(_documents(spark, folder), _fold(10) != 0)
     return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def _vectors(spark: SparkSession, folder: str, scale: int, offset: int = 0) -> DataFrame:
+    """Usable rows of ``embeddings`` with their components as whole numbers."""
+    found = spark.read.parquet(f"{folder}/embeddings.parquet").where(finite(F.col("embedding")))
+    return found.select(F.col("vec_id").alias("id"), whole_numbers(F.col("embedding"), scale, offset).alias("values"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = _vectors(spark, folder, 1024)
+    found = nearest_vectors(vectors, vectors.where("id % 100 = 0"), k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row each."""
+    found = whiten_vectors(_vectors(spark, folder, 64, 1_000_000), components=32)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return found.select(F.col("id").alias("vec_id"), "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeating words, the one that repeats most often, and digests of runs and text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    most = F.aggregate("runs", none, lambda best, run: F.when(
+        best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), most.alias("most")).select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
