@@ -15,13 +15,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoopline.llm.tokens import REMEMBERED, tokenizer_path
+from scoopline.llm.tokens import Remembered, tokenizer_path
 from scoopline.llm.windows import ragged
 
 SPACE = r"\p{White_Space}"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                       rf"|{SPACE}+(?=\Z|{SPACE})|{SPACE}+")
 #: A blank between white space, or at the end after white space: there, words can't be encoded one by one.
+MOST_PAIRS = 1 << 21
 LONG_GAP = regex.compile(rf"{SPACE} (?:{SPACE}|\Z)")
 
 
@@ -65,8 +66,7 @@ class BytePairs:
                         for token, n in ids.items()}
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.pieces, self.words = Remembered(), Remembered()
         tokens = {n: token.encode("latin-1") for token, n in ids.items()}
         tokens |= {n: text.encode() for text, n in self.special.items()}
         table = [tokens.get(n, b"") for n in range(max(tokens) + 1)]
@@ -105,7 +105,7 @@ class BytePairs:
                     merge = rank.get((a, b))
                     if merge is not None and merge < until and merge <= other:
                         known = False
-            if len(self.apart) > 4 * REMEMBERED:
+            if len(self.apart) > MOST_PAIRS:
                 self.apart.clear()
             self.apart[left, right] = known
         return known
@@ -143,10 +143,8 @@ class BytePairs:
         if known is None:
             ids = self._encode_piece(piece if piece.isascii() else piece.encode().decode("latin-1"))
             known = pack(f"<{len(ids)}i", *ids)
-            if len(self.pieces) > REMEMBERED:
-                self.pieces.clear()
-            if len(piece) < 64:
-                self.pieces[piece] = known
+            self.pieces.tidy()
+            self.pieces.learn(piece, known)
         return known
 
     def encode(self, text: str) -> np.ndarray:
@@ -155,10 +153,9 @@ class BytePairs:
             return np.frombuffer(self._encode_text(text), "<i4")
         first, *words = text.split(" ")
         known = self.words
-        if len(known) > REMEMBERED:
-            known.clear()
+        known.tidy()
         for word in set(words).difference(known):
-            known[word] = self._encode_text(" " + word)
+            known.learn(word, self._encode_text(" " + word))
         return np.frombuffer(self._encode_text(first) + b"".join(map(known.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -16,7 +16,8 @@ from scoopline.llm.tokens import LibraryEncoder
 
 BLOCK_TOKENS = 1 << 22
 MAX_COMBINATIONS = 20_000
-STEPS = 100
+SETTLED = 0.05
+UNUSED = 0.1
 
 
 class Piece(NamedTuple):
@@ -36,8 +37,8 @@ def size(piece: Piece) -> int:
     return len(piece.ids) // 4
 
 
-def combinations_filling(counts: np.ndarray, window: int) -> np.ndarray:
-    """Pairs and triples of present lengths that fill a window exactly, largest first (0: none)."""
+def combinations_filling(counts: np.ndarray, window: int) -> list[tuple[int, ...]]:
+    """Pairs and triples of present lengths that fill a window exactly; a fixed draw if there are very many."""
     present = np.flatnonzero(counts)
     first, second = (x.ravel() for x in np.meshgrid(present, present, indexing="ij"))
     third = window - first - second
@@ -45,39 +46,60 @@ def combinations_filling(counts: np.ndarray, window: int) -> np.ndarray:
     first, second, third = first[good], second[good], third[good]
     good = (third == 0) | (counts[third] > 0)
     found = np.stack([first, second, third], axis=1)[good]
-    weight = np.where(found > 0, counts[found], counts.max()).min(axis=1)
-    return found[np.argsort(-weight, kind="stable")[:MAX_COMBINATIONS]]
+    if len(found) > MAX_COMBINATIONS:
+        found = np.random.default_rng(0).permutation(found)[:MAX_COMBINATIONS]
+    return [tuple(x for x in lengths if x) for lengths in found.tolist()]
 
 
-def repeat_counts(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often to use each combination: non-negative least squares against the histogram of lengths."""
-    target = counts.astype(float)
-    target[0] = 0
-    used = found > 0
-    columns = np.bincount(found[used], minlength=len(counts)).max(initial=1)
-    times = np.zeros(len(found))
-    for _ in range(STEPS):
-        have = np.bincount(found.ravel(), np.repeat(times, found.shape[1]), len(counts))
-        slope = ((target - have)[found] * used).sum(axis=1)
-        times = np.maximum(times + slope / (3 * columns), 0)
-    return times
+def repeat_counts(found: list[tuple[int, ...]], counts: np.ndarray) -> np.ndarray:
+    """How often to use each combination: non-negative least squares against the histogram of lengths.
+
+    Errors count in tokens, so long pieces, which fit in few combinations, go
+    first. Each combination in turn takes its best value, until the values settle.
+    """
+    left, weight = counts.astype(float).tolist(), (np.arange(len(counts)) ** 2.0).tolist()
+    scale = [sum(lengths.count(x) * weight[x] for x in lengths) for lengths in found]
+    times, moved = [0.0] * len(found), float("inf")
+    while moved > SETTLED * counts.sum():
+        moved = 0.0
+        for at, lengths in enumerate(found):
+            slope = 0.0
+            for x in lengths:
+                slope += left[x] * weight[x]
+            step = max(slope / scale[at], -times[at])
+            if step:
+                times[at] += step
+                moved += abs(step)
+                for x in lengths:
+                    left[x] -= step
+    return np.array(times)
 
 
 def full_windows(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Windows filled exactly by whole pieces, and the pieces left over."""
-    waiting = defaultdict(list)
+    """Windows filled exactly by whole pieces, and the pieces left over.
+
+    Combinations are used as often as planned, rounded, or once if that is
+    less; those planned not at all are left out. What remains is planned
+    again, until a plan fills no window.
+    """
+    waiting, full, before = defaultdict(list), [], -1
     for piece in pieces:
         waiting[size(piece)].append(piece)
-    counts = np.bincount([size(p) for p in pieces], minlength=window + 1)
-    found, full = combinations_filling(counts, window), []
-    times = repeat_counts(found, counts)
-    order = np.argsort(-times, kind="stable")
-    for lengths, often in zip(found[order].tolist(), times[order]):
-        need = Counter(x for x in lengths if x)
-        for _ in range(max(1, round(often))):
-            if any(len(waiting[x]) < n for x, n in need.items()):
+    while len(full) > before:
+        before = len(full)
+        counts = np.zeros(window + 1, np.int64)
+        for x, some in waiting.items():
+            counts[x] = len(some)
+        found = combinations_filling(counts, window)
+        times = repeat_counts(found, counts)
+        for at in np.argsort(-times, kind="stable"):
+            if times[at] < UNUSED:
                 break
-            full.append([waiting[x].pop() for x in lengths if x])
+            need = Counter(found[at])
+            for _ in range(max(1, round(times[at]))):
+                if any(len(waiting[x]) < n for x, n in need.items()):
+                    break
+                full.append([waiting[x].pop() for x in found[at]])
     return full, [p for x in sorted(waiting, reverse=True) for p in waiting[x]]
 
 
@@ -136,10 +158,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                    window: int = 4096, end_id: int = 2, folder: str | None = None) -> DataFrame:
     """Tokenize documents and pack them into sequences of ``window`` tokens.
 
-    Combinations of two or three documents that fill a window exactly are
-    weighed against the histogram of lengths by non-negative least squares
-    and used as often as it says. What is left is packed greedily and cut
-    at the ends of windows. Each task packs the documents it reads; its last
+    Combinations of two or three documents that fill a window exactly (at most
+    20,000 at a time) are weighed against the histogram of lengths by non-negative
+    least squares and used as often as it says. What is left is packed greedily
+    and cut at the ends of windows. Each task packs the documents it reads; its last
     tokens go to sequences of a power of two, so nothing is padded.
 
     Returns one row per piece: doc_id, start (the document's tokens before

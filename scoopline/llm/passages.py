@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     single = stored(single_windows(texts, open_runs, shape).drop("lead"), "passage-windows")
     first = (single.groupBy("fingerprint").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
              .where("first_doc < last_doc").drop("last_doc"))
-    later = single.join(stored(first, "passage-firsts"), "fingerprint").where("doc > first_doc").select("place")
+    later = single.join(stored(first, "passage-firsts"), "fingerprint").where("doc > first_doc").select("run", "offset")
     spans = found.where("doc > first_doc").select("doc", "version", "start", "count").union(
         spans_of(later, open_runs))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,7 +62,8 @@ def _certain(text: str) -> Iterator[tuple[str, int, int, float]]:
         for m in _emails(text):
             yield "email", m.start(), m.end(), 1.0
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield "ip", m.start(), m.end(), 1.0
     for m in _DIGITS.finditer(text):
         digits = _only_digits(m[0]) if len(m[0]) < 40 else ""
@@ -137,7 +139,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     if "@" not in text and not re.search("[0-9]", text):
         return []
     found = [(*span, True) for span in _certain(text)]
-    taken = sorted((start, end) for _, start, end, _, _ in found)
+    taken = _merged((start, end) for _, start, end, _, _ in found)
     for kind, start, end, score in sorted(_proposed(text), key=lambda s: s[1]) if re.search("[0-9]", text) else ():
         near = text[max(0, start - NEAR):start] + " " + text[end:end + NEAR]
         score += 0.3 if _WORDS[kind].search(near) else 0.0
@@ -146,8 +148,21 @@ def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches of text in order, without overlaps."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, b in taken)
+    """Whether a span overlaps one of some spans that are in order and apart."""
+    before = bisect_left(taken, (end,))
+    return before > 0 and taken[before - 1][1] > start
 
 
 def mask(text: str, spans: list[tuple[str, int, int, float, bool]]) -> str:

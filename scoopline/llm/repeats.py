@@ -24,7 +24,6 @@ from scoopline.llm.storage import stored
 from scoopline.llm.windows import chunks, mix, ragged, runs, span_hashes, windows
 
 NO_ID = (1 << 63) - 1
-RUN_BITS = 12
 
 
 class Shape(NamedTuple):
@@ -60,7 +59,7 @@ def numbered_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     text_column = F.coalesce(F.col(text), F.lit(""))
     id_column = F.col(doc_id).cast("long")
     return docs.select(id_column.alias("doc_id"), F.coalesce(id_column, F.lit(NO_ID)).alias("doc"),
-                       F.hash(text_column).alias("version"), text_column.alias("text"))
+                       F.xxhash64(text_column).alias("version"), text_column.alias("text"))
 
 
 def binary(column: pa.Array) -> list[bytes]:
@@ -93,7 +92,7 @@ def _window_runs(texts: DataFrame, shape: Shape) -> DataFrame:
                     ["anchor", "content", "doc", "version", "start", "count"])
 
     return texts.select("doc", "version", "text").mapInArrow(
-        run, "anchor long, content long, doc long, version int, start int, count int")
+        run, "anchor long, content long, doc long, version long, start int, count int")
 
 
 def shared_runs(texts: DataFrame, shape: Shape) -> DataFrame:
@@ -123,10 +122,7 @@ def _leads(units: np.ndarray) -> np.ndarray:
 
 
 def single_windows(texts: DataFrame, open_runs: DataFrame, shape: Shape) -> DataFrame:
-    """Every window of the given runs: fingerprint, doc, its place, and its first eight units as a number.
-
-    The place is the run's number and the window's offset in the run, in one long.
-    """
+    """Every window of the given runs: fingerprint, doc, run, offset in the run, and first eight units as a number."""
     lists = (open_runs.groupBy("doc", "version")
              .agg(F.collect_list(F.struct("start", "count", "run")).alias("runs")))
 
@@ -148,17 +144,16 @@ def single_windows(texts: DataFrame, open_runs: DataFrame, shape: Shape) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(mix(prints, prints)[at].view(np.int64)),
                      batch.column("doc").take(pa.array(np.repeat(row[some], count[some]))),
-                     pa.array((np.repeat(number[some], count[some]) << RUN_BITS) + offset),
-                     pa.array(_leads(covered)[at])], ["fingerprint", "doc", "place", "lead"])
+                     pa.array(np.repeat(number[some], count[some])), pa.array(offset.astype(np.int32)),
+                     pa.array(_leads(covered)[at])], ["fingerprint", "doc", "run", "offset", "lead"])
 
     return (texts.join(lists, ["doc", "version"]).select("doc", "text", "runs")
-            .mapInArrow(run, "fingerprint long, doc long, place long, lead long"))
+            .mapInArrow(run, "fingerprint long, doc long, run long, offset int, lead long"))
 
 
 def spans_of(places: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """Turn window places back into spans (doc, version, start, count) of neighbouring windows."""
-    offsets = places.groupBy(F.shiftright("place", RUN_BITS).alias("run")).agg(
-        F.collect_set(F.col("place").bitwiseAND((1 << RUN_BITS) - 1).cast("int")).alias("at"))
+    """Turn windows (run, offset) back into spans (doc, version, start, count) of neighbouring windows."""
+    offsets = places.groupBy("run").agg(F.collect_set("offset").alias("at"))
     first = F.array_sort(F.filter("at", lambda x: ~F.array_contains("at", x - 1)))
     last = F.array_sort(F.filter("at", lambda x: ~F.array_contains("at", x + 1)))
     return (offsets.join(open_runs, "run")

@@ -13,7 +13,7 @@ from scoopline.llm.repeats import (Shape, binary, byte_units, covered_units, num
                                    single_windows, spans_of, with_spans)
 from scoopline.llm.storage import stored
 
-ORDER = ["lead", "fingerprint", "place"]
+ORDER = ["lead", "fingerprint", "run", "offset"]
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,16 +31,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flags = np.zeros(len(columns[0]), np.int8)
             flags[0] = 2
         else:
-            columns = [np.append(old, new) for old, new in zip(held[:3], columns)]
+            columns = [np.append(old, new) for old, new in zip(held, columns)]
             flags = np.zeros(len(columns[0]), np.int8)
-            flags[0] = held[3]
+            flags[0] = last
         same = (columns[0][1:] == columns[0][:-1]) & (columns[1][1:] == columns[1][:-1])
         flags[1:] |= same
         flags[:-1] |= same
-        held = [*(c[-1:] for c in columns), flags[-1]]
+        held, last = [c[-1:] for c in columns], flags[-1]
         yield _rows(columns, flags, slice(None, -1))
     if held is not None:
-        yield _rows(held[:3], np.array([held[3] | 2], np.int8), slice(None))
+        yield _rows(held, np.array([last | 2], np.int8), slice(None))
 
 
 def _rows(columns: list[np.ndarray], flags: np.ndarray, part: slice) -> pa.RecordBatch:
@@ -54,18 +54,18 @@ def equal_suffixes(suffixes: DataFrame) -> DataFrame:
     """Places of suffixes whose leading window also starts elsewhere.
 
     Sampled splitters deal the suffixes into ranges by their leading bytes,
-    each range is sorted and neighbours are compared. The place is part of
+    each range is sorted and neighbours are compared. Run and offset are part of
     the order, so a string with very many copies spreads over several ranges;
     the ends of the ranges are compared with each other.
     """
     ranges = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     compared = stored(ranges.select(*ORDER).mapInArrow(
-        _neighbours, "lead long, fingerprint long, place long, equal boolean, edge boolean"), "suffix-neighbours")
+        _neighbours, "lead long, fingerprint long, run long, offset int, equal boolean, edge boolean"), "suffix-neighbours")
     ends = compared.where("edge and not equal")
     across = (compared.where("edge").groupBy("lead", "fingerprint").agg(F.count(F.lit(1)).alias("ends"))
               .where("ends > 1"))
-    return compared.where("equal").select("place").union(
-        ends.join(across, ["lead", "fingerprint"]).select("place"))
+    return compared.where("equal").select("run", "offset").union(
+        ends.join(across, ["lead", "fingerprint"]).select("run", "offset"))
 
 
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

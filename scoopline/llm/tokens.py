@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from scoopline.llm.windows import ragged
 
-REMEMBERED = 600_000
+REMEMBERED_BYTES = 1 << 27
 END_MARK = "</w>"
 PUNCTUATION = ".,;:!?*%$&#"
 
@@ -22,6 +22,23 @@ def tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Remembered(dict):
+    """Ids of words, as bytes. All are forgotten once they take about ``REMEMBERED_BYTES``, so long words don't pile up."""
+
+    room = REMEMBERED_BYTES
+
+    def learn(self, word: str, ids: bytes) -> bytes:
+        self.room -= 2 * len(word) + len(ids) + 200
+        self[word] = ids
+        return ids
+
+    def tidy(self) -> None:
+        """Make room; call it when no remembered word is needed any more."""
+        if self.room < 0:
+            self.clear()
+            self.room = REMEMBERED_BYTES
+
+
 class LibraryEncoder:
     """Ids by the tokenizers library, for tokenizers that mark the ends of words and part letters from punctuation.
 
@@ -37,7 +54,7 @@ class LibraryEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[n for token, n in vocabulary.items() if token.endswith(END_MARK)]] = True
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered()
 
     @staticmethod
     @lru_cache(maxsize=2)
@@ -74,9 +91,11 @@ class LibraryEncoder:
             else:
                 rest.add(word)
         letters, rest = list(letters.difference(known)), list(rest.difference(known))
-        known.update(zip(letters, self._letters(letters)))
-        known.update(zip(rest, self._each(rest)))
-        known.update((word, known[core] + known[word[len(core):]]) for word, core in joined)
+        for words, found in ((letters, self._letters(letters)), (rest, self._each(rest))):
+            for word, ids in zip(words, found):
+                known.learn(word, ids)
+        for word, core in joined:
+            known.learn(word, known[core] + known[word[len(core):]])
 
     def encode(self, texts: pa.Array, group: int = 4000) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -87,8 +106,7 @@ class LibraryEncoder:
             words = pc.ascii_split_whitespace(part)
             coded = words.flatten().dictionary_encode()
             distinct = coded.dictionary.to_pylist()
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+            self.known.tidy()
             self._remember([word for word in distinct if word not in self.known])
             own = [self.known[word] for word in distinct]
             sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4

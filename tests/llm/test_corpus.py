@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from scoopline.llm.bpe import BytePairs, encode_documents
 from scoopline.llm.exact import exact_duplicates
 from scoopline.llm.language_model import score_texts
-from scoopline.llm.packing import pack_documents
+from scoopline.llm.packing import Piece, combinations_filling, full_windows, pack_documents, repeat_counts
 from scoopline.llm.passages import remove_repeated_passages
 from scoopline.llm.personal import find_personal_data, find_spans, luhn, mod97
 from scoopline.llm.quality import fit_embeddings, fit_logistic, learn, score_documents
 from scoopline.llm.simhash import block_masks, close_pairs, fingerprint, simhash_components
 from scoopline.llm.suffixes import remove_repeated_strings
+from scoopline.llm.tokens import Remembered
 
 SCHEMA = "doc_id long, text string, version string, `a.b` int, spans int"
 
@@ -119,6 +121,36 @@ def test_repeated_strings(docs, rows, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+@pytest.fixture(scope="module")
+def alike(spark):
+    """Texts without an id whose 32-bit hashes are equal, each with a passage that an earlier document has."""
+    lines = spark.range(200_000).select(F.concat_ws(" ", F.col("id"), F.repeat(F.lit("ab "), (F.col("id") % 9).cast("int") + 1),
+                                                    F.lit(" ".join(f"w{i}" for i in range(60)))).alias("text"))
+    groups = lines.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1")
+    texts = [t for r in groups.collect() for t in r.texts]
+    assert texts
+    rows = [(1, " ".join(f"w{i}" for i in range(60))), *((None, t) for t in texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_texts_without_an_id_stay_apart(alike):
+    own = sorted(len(r.text.split()) for r in alike.collect() if r.doc_id is None)
+    found = remove_repeated_passages(alike).where("doc_id is null").collect()
+    assert sorted(r.n_words for r in found) == own and {r.n_removed for r in found} == {60}
+    found = remove_repeated_strings(alike, min_bytes=200).where("doc_id is null").collect()
+    assert all(r.n_spans == 1 and r.n_removed >= 229 and len(r.content) + r.n_removed == r.n_bytes for r in found)
+
+
+def test_odd_numbers():
+    # Addresses and numbers made up for the test.
+    text = "0" * 5000 + ".1.1.1 and " + "0" * 5000 + "256.1.1.1"
+    assert [(kind, end) for kind, _, end, _, _ in find_spans(text)] == [("ip", 5006)]
+    many = "10.0.0.1 212-555-0100 call +1 212 555 0100;\n" * 50_000
+    began = time.perf_counter()
+    assert Counter(s[0] for s in find_spans(many)) == {"ip": 50_000, "phone": 100_000}
+    assert time.perf_counter() - began < 20
+
+
 def test_personal_data(docs, none):
     # Addresses, numbers and accounts made up for the test.
     text = ("a.b@c.de+f@g.hi 300.1.1.1 10.0.0.1, 4111 1111 1111 1111 and +1 (212) 555-0100, "
@@ -161,6 +193,38 @@ def test_encoding_and_decoding(docs, rows):
     assert Counter(r.decoded for r in got) == Counter(t or "" for _, t in rows)
 
 
+def test_words_are_forgotten_by_size():
+    known = Remembered()
+    for i in range(3000):
+        known.tidy()
+        known.learn(f"{i}" + "x" * 50_000, bytes(50_000))
+    assert len(known) < 1000
+
+
+def test_plan_fills_more_windows():
+    pick, window = random.Random(7), 512
+    sizes = [min(int(pick.paretovariate(0.8) * 12), window - 1) for _ in range(3000)]
+    full, left = full_windows([Piece(i, 0, memoryview(bytes(4 * n)), n) for i, n in enumerate(sizes)], window)
+    assert all(sum(p.doc_tokens for p in some) == window for some in full)
+    assert sorted(p.doc_id for some in [*full, left] for p in some) == list(range(3000))
+    waiting, unplanned = Counter(sizes), 0  # every combination once, while its lengths last
+    while found := [c for c in combinations_filling(np.bincount(list(waiting.elements())), window)
+                    if not Counter(c) - waiting]:
+        for lengths in found:
+            if not Counter(lengths) - waiting:
+                waiting -= Counter(lengths)
+                unplanned += 1
+    assert len(full) > unplanned
+
+
+def test_repeat_counts_explain_the_histogram():
+    counts = np.zeros(101, np.int64)
+    counts[[60, 40, 30, 10]] = 500, 300, 100, 200
+    found = [(60, 40), (60, 30, 10), (40, 40, 10, 10), (50, 50)]
+    assert np.allclose(repeat_counts(found[:2], counts), [350, 145], atol=60)
+    assert repeat_counts(found[3:], np.zeros(101, np.int64)).tolist() == [0]
+
+
 def test_packing_covers_every_token_once(docs, rows, none):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
