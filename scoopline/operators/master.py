@@ -89,6 +89,20 @@ def load_master_data(groups: DataFrame, catalog: DataFrame, branches: DataFrame)
                       b.filter(F.col("reason").isNull()).drop("reason"), b.filter(F.col("reason").isNotNull()))
 
 
+def branches_by_file_key(sources: DataFrame, branches: DataFrame) -> DataFrame:
+    """Lowest branch whose file key occurs in the lower-case source name; sources without one are left out.
+
+    Every part of a name that is as long as some key is looked up by equality.
+    """
+    keys = branches.filter(F.col("file_key").isNotNull()).select("branch_id", F.col("file_key").alias("part"))
+    lengths = keys.select(F.collect_set(F.length("part"))).scalar()
+    names = sources.select("source", F.lower("source").alias("name"), F.explode(lengths).alias("size"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("name") - F.col("size") + 1, F.lit(1)))
+    parts = F.transform(starts, lambda at: F.substring("name", at, F.col("size")))
+    return (names.select("source", F.explode(F.array_distinct(parts)).alias("part")).join(keys, "part")
+            .groupBy("source").agg(F.min("branch_id").alias("branch_id")))
+
+
 def master_data_rows(md: MasterData) -> DataFrame:
     """``(kind, id, name)`` for every stored category, family, product and branch."""
     return (md.categories.select(F.lit("category").alias("kind"), F.col("category_id").alias("id"), "name")

@@ -8,7 +8,7 @@ numbers in source order computed without a single-task window.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,18 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..session import cut_lineage
 from .integrity import dense_ids
-from .master import MasterData
+from .master import MasterData, branches_by_file_key
 from .people import People, role_flags
 
 
 def infer_branch(sources: DataFrame, summary: DataFrame, branches: DataFrame, people: People) -> DataFrame:
     """Branch per source by tiers: branch value, file name, fully staffed branch, lowest branch."""
     s = sources.select("source").distinct().join(summary.select("source", "branch_value"), "source", "left")
-    b = branches.select("branch_id", F.lower("name").alias("_n"), F.lower("locality").alias("_l"), "file_key")
+    b = branches.select("branch_id", F.lower("name").alias("_n"), F.lower("locality").alias("_l"))
     places = b.select("branch_id", F.explode(F.array("_n", "_l")).alias("_place"))
     t1 = (s.join(places, F.lower(F.col("branch_value")) == F.col("_place"))
           .groupBy("source").agg(F.min("branch_id").alias("_t1")))
-    keys = b.filter(F.col("file_key").isNotNull()).select("branch_id", "file_key")
-    t2 = (s.join(keys, F.lower(F.col("source")).contains(F.col("file_key")), "inner")
-          .groupBy("source").agg(F.min("branch_id").alias("_t2")))
+    t2 = branches_by_file_key(s, branches).withColumnRenamed("branch_id", "_t2")
     f = role_flags(people)
     mgr = f.filter(F.col("active") & F.col("is_employee") & F.col("is_manager")).select("branch_id").distinct()
     adm = f.filter(F.col("active") & F.col("is_admin")).select("branch_id").distinct()
@@ -126,47 +124,76 @@ def resolve_order_lines(lines: DataFrame, headers: DataFrame, md: MasterData) ->
 
 
 MAX_QUANTITY = (1 << 31) - 1  # what the order line table holds
+RECORD_COLUMNS = ["source", "line_no", "product", "category", "family", "branch", "date", "qty", "kept"]
 
 
-@dataclass
 class OrderLoad:
-    records: DataFrame
-    summary: DataFrame
-    branch_of: DataFrame
-    staff: DataFrame
-    outcomes: DataFrame
-    headers: DataFrame
-    line_status: DataFrame
-    lines: DataFrame
-    result: DataFrame
-
-
-def load_orders(records: DataFrame, sources: DataFrame, md: MasterData, people: People,
-                as_of=rules.DEFAULT_AS_OF, first_id=1) -> OrderLoad:
-    """One issued order per loadable file, with its matched lines and a status per source."""
-    # Per-file decisions are small tables (one row per file); writing each
-    # once keeps later plans from re-deriving them at every reference.
-    records = cut_lineage(records, "order-records")
-    sources = cut_lineage(sources.select("source").distinct(), "order-sources")
-    summary = cut_lineage(summarize_with_sources(records, sources), "order-summary")
-    branch_of = cut_lineage(infer_branch(sources, summary, md.branches, people), "order-branch")
-    staff = cut_lineage(pick_order_staff(branch_of, people), "order-staff")
-    outcomes = cut_lineage(order_outcomes(sources, summary, branch_of, staff, people, as_of, first_id),
-                           "order-outcomes")
-    headers = create_order_headers(outcomes)
-    status = resolve_order_lines(records, headers, md)
-    too_large = (F.col("status") == "loaded") & (F.col("quantity") > MAX_QUANTITY)
-    status = cut_lineage(status.withColumn("status", F.when(too_large, "bad_quantity").otherwise(F.col("status"))),
-                         "order-line-status")
-    stored = status.filter(F.col("status") == "loaded").select("product_id", "order_id",
-                                                              F.col("quantity").cast("int").alias("quantity"))
-    n_lines = status.filter(F.col("status") == "loaded").groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_lines"))
-    result = outcomes.join(n_lines, "source", "left").select(
-        "source", "status", "order_id", "branch_id", "issuer_dni", "issued_at",
-        F.when(F.col("status") == "loaded", F.coalesce("n_lines", F.lit(0))).otherwise(F.lit(0))
-        .cast("long").alias("n_lines"))
-    return OrderLoad(records, summary, branch_of, staff, outcomes, headers, status, stored, result)
+    """One issued order per loadable file, with its matched lines and a status per source.
+
+    ``records`` has the columns ``RECORD_COLUMNS``; ``sources`` lists the files,
+    those without records too. Each step is worked out when it is first asked
+    for. Per-file decisions are small tables (one row per file); they are written
+    once, so that later plans do not derive them again at every reference.
+    """
+
+    def __init__(self, records: DataFrame, sources: DataFrame, md: MasterData, people: People,
+                 as_of=rules.DEFAULT_AS_OF, first_id: int = 1):
+        self._records, self._sources = records, sources
+        self.md, self.people, self.as_of, self.first_id = md, people, as_of, first_id
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return cut_lineage(self._records.select(*RECORD_COLUMNS), "order-records")
+
+    @cached_property
+    def sources(self) -> DataFrame:
+        return cut_lineage(self._sources.select("source").distinct(), "order-sources")
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return cut_lineage(summarize_with_sources(self.records, self.sources), "order-summary")
+
+    @cached_property
+    def branch_of(self) -> DataFrame:
+        return cut_lineage(infer_branch(self.sources, self.summary, self.md.branches, self.people), "order-branch")
+
+    @cached_property
+    def staff(self) -> DataFrame:
+        return cut_lineage(pick_order_staff(self.branch_of, self.people), "order-staff")
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return cut_lineage(order_outcomes(self.sources, self.summary, self.branch_of, self.staff, self.people,
+                                          self.as_of, self.first_id), "order-outcomes")
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return create_order_headers(self.outcomes)
+
+    @cached_property
+    def line_status(self) -> DataFrame:
+        found = resolve_order_lines(self.records, self.headers, self.md)
+        too_large = (F.col("status") == "loaded") & (F.col("quantity") > MAX_QUANTITY)
+        return cut_lineage(found.withColumn("status", F.when(too_large, "bad_quantity").otherwise(F.col("status"))),
+                           "order-line-status")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.line_status.filter(F.col("status") == "loaded").select(
+            "product_id", "order_id", F.col("quantity").cast("int").alias("quantity"))
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """Lines with a quantity, of files that have an order."""
+        return self.records.filter("kept").join(self.headers.select("source"), "source", "left_semi")
+
+    @cached_property
+    def result(self) -> DataFrame:
+        n_lines = self.line_status.filter(F.col("status") == "loaded").groupBy("source").agg(
+            F.count(F.lit(1)).alias("n_lines"))
+        return self.outcomes.join(n_lines, "source", "left").select(
+            "source", "status", "order_id", "branch_id", "issuer_dni", "issued_at",
+            F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
 
 
 def summarize_with_sources(records: DataFrame, sources: DataFrame) -> DataFrame:
@@ -179,15 +206,17 @@ def summarize_with_sources(records: DataFrame, sources: DataFrame) -> DataFrame:
         F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"))
 
 
+def rejected_lines(load: OrderLoad) -> DataFrame:
+    """Each line of a loaded file that has a match or miss which is not stored, once, with the reason."""
+    return (load.line_status.filter(F.col("status") != "loaded").groupBy("source", "line_no")
+            .agg(F.min("status").alias("reason")))
+
+
 def load_tables(load: OrderLoad) -> dict[str, DataFrame]:
     """What a load leaves behind: order tables, refused files and lines with the reason, and line counts."""
-    refused = F.col("status") != "loaded"
-    with_order = load.headers.select("source")
-    counts = (load.records.filter("kept").join(with_order, "source", "left_semi")
-              .agg(F.count(F.lit(1)).alias("lines_staged"))
+    counts = (load.staged.agg(F.count(F.lit(1)).alias("lines_staged"))
               .crossJoin(load.lines.agg(F.count(F.lit(1)).alias("lines_loaded"))))
     return {"order_header": load.headers, "order_line": load.lines,
-            "rejected_files": load.outcomes.filter(refused).select("source", F.col("status").alias("reason")),
-            "rejected_lines": load.line_status.filter(refused).select("source", "line_no",
-                                                                     F.col("status").alias("reason")),
-            "line_counts": counts}
+            "rejected_files": load.outcomes.filter(F.col("status") != "loaded").select(
+                "source", F.col("status").alias("reason")),
+            "rejected_lines": rejected_lines(load), "line_counts": counts}

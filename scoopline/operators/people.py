@@ -282,9 +282,8 @@ def open_orders_with_inactive_staff(headers: DataFrame, people: People) -> DataF
             .filter(~F.col("issuer_ok") | ~F.col("admin_ok")))
 
 
-def ensure_default_provider(people: People, branches: DataFrame, hq_name: str = rules.HQ_NAME,
-                            placeholder: str = rules.DEFAULT_PROVIDER_DNI) -> DataFrame:
-    """One row: the smallest provider dni, or the placeholder created at the head office."""
+def ensure_default_provider(people: People, placeholder: str = rules.DEFAULT_PROVIDER_DNI) -> DataFrame:
+    """One row: the smallest provider dni, or the placeholder that ``with_default_provider`` adds."""
     smallest = people.provider.select(F.min("dni").alias("m"))
     return smallest.select(F.coalesce("m", F.lit(placeholder)).alias("provider_dni"),
                            F.col("m").isNull().alias("created"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions.text import match_form
 from ..operators import catalog, sheet_parse
+from ..operators.master import branches_by_file_key
 from ..session import cut_lineage
 from ..sources import sheets
 from ..sources.files import qualified
@@ -43,15 +44,19 @@ class SheetCleaning:
     def index(self) -> DataFrame:
         return catalog.build_catalog_index(self.catalog_products, self.name_aliases)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every upload parsed once and stored: cells, dates and verdicts are all read from here."""
+        return cut_lineage(sheets.parse_uploads(self.sheet_files), "parsed-sheets")
+
     @cached_property
     def cells(self) -> DataFrame:
         """Non-empty cells of readable sheets with match form, quantity and heading label.
 
         Written once to the shared checkpoint folder: token resolution and
-        the per-row walk both read it, and parsing plus the match form are
-        the costly part of the plan.
+        the per-row walk both read it, and the match form is costly.
         """
-        return cut_lineage(sheet_parse.cell_forms(sheets.sheet_cells(self.sheet_files)), "sheet-cells")
+        return cut_lineage(sheet_parse.cell_forms(sheets.sheet_cells(self.parsed)), "sheet-cells")
 
     @cached_property
     def sectioned(self) -> DataFrame:
@@ -72,7 +77,7 @@ class SheetCleaning:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return sheets.detect_sheet_dates(self.sheet_files)
+        return self.parsed.select("source", "sheet_date")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -81,7 +86,11 @@ class SheetCleaning:
 
     @cached_property
     def readable_sources(self) -> DataFrame:
-        return sheets.readable_sources(self.sheet_files)
+        return sheets.readable_sources(self.parsed)
+
+    @cached_property
+    def unreadable(self) -> DataFrame:
+        return sheets.unreadable_sheets(self.parsed)
 
     def token_table(self) -> DataFrame:
         """Distinct match forms of the non-empty cells."""
@@ -104,31 +113,37 @@ def catalog_lines(catalog_products: DataFrame) -> DataFrame:
                                    "name")
 
 
-def _per_source_catalog(sources: DataFrame, lines: DataFrame) -> DataFrame:
-    # The catalog is bounded master data: it is attached to every sheet as
-    # one array value (a scalar subquery), then exploded per sheet.
-    all_lines = lines.select(F.collect_list(F.struct(*lines.columns)).alias("l")).scalar()
-    return sources.select("source", F.explode(all_lines).alias("c")).select("source", "c.*")
+def _missing_lines(sources: DataFrame, lines: DataFrame, present: DataFrame, block: int = 256) -> DataFrame:
+    """Catalog lines whose ``key`` is not among a sheet's keys, with ``n_missing`` per sheet.
+
+    Both sides are dealt into blocks by a hash of the key. A sheet meets the
+    catalog block by block, each time with the keys that it has of that block,
+    so neither the catalog nor a sheet's rows come together in one value.
+    """
+    blocks = lines.select(F.greatest(F.ceil(F.count(F.lit(1)) / block), F.lit(1)).cast("int")).scalar()
+    at = F.pmod(F.hash("key"), blocks).alias("block")
+    dealt = lines.select("*", at).groupBy("block").agg(F.collect_list(F.struct("key", *[c for c in lines.columns if c != "key"])).alias("lines"))
+    have = present.select("source", "key", at).groupBy("source", "block").agg(F.collect_set("key").alias("have"))
+    pairs = (sources.select("source", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+             .join(dealt, "block").join(have, ["source", "block"], "left"))
+    missing = cut_lineage(pairs.select("source", F.filter("lines", lambda x: ~F.coalesce(
+        F.array_contains("have", x["key"]), F.lit(False))).alias("lines")), "missing-lines")
+    counts = missing.groupBy("source").agg(F.sum(F.size("lines")).alias("n_missing"))
+    return missing.select("source", F.explode("lines").alias("l")).select("source", "l.*").join(counts, "source")
 
 
 def audit_missing_by_id(sources: DataFrame, catalog_products: DataFrame, clean: DataFrame) -> DataFrame:
     """Catalog lines whose trimmed id is not among a sheet's clean product ids, with counts per sheet."""
-    lines = catalog_lines(catalog_products)
-    pairs = _per_source_catalog(sources, lines)
-    present = clean.select("source", "product_id").distinct()
-    missing = pairs.join(present, ["source", "product_id"], "left_anti")
-    return missing.withColumn("n_missing", F.count(F.lit(1)).over(Window.partitionBy("source"))).select(
-        "source", "line_no", "product_id", "name", "n_missing")
+    lines = catalog_lines(catalog_products).withColumnRenamed("product_id", "key")
+    return _missing_lines(sources, lines, clean.select("source", F.col("product_id").alias("key"))).select(
+        "source", "line_no", F.col("key").alias("product_id"), "name", "n_missing")
 
 
 def audit_missing_by_name(sources: DataFrame, catalog_products: DataFrame, clean: DataFrame) -> DataFrame:
     """Catalog lines whose name form is not the name form of any product on the sheet."""
-    lines = catalog_products.select("line_no", "name", name_form(F.col("name")).alias("nf"))
-    pairs = _per_source_catalog(sources, lines)
-    present = clean.select("source", name_form(F.col("product")).alias("nf")).distinct()
-    missing = pairs.join(present, ["source", "nf"], "left_anti")
-    return missing.withColumn("n_missing", F.count(F.lit(1)).over(Window.partitionBy("source"))).select(
-        "source", "line_no", "name", "n_missing")
+    lines = catalog_products.select("line_no", "name", name_form(F.col("name")).alias("key"))
+    present = clean.select("source", name_form(F.col("product")).alias("key"))
+    return _missing_lines(sources, lines, present).select("source", "line_no", "name", "n_missing")
 
 
 def unmatched_sheet_tokens(matched: DataFrame, product_columns=(0, 4, 8), header_rows: int = 2) -> DataFrame:
@@ -156,10 +171,7 @@ def sheet_send_totals(clean: DataFrame) -> DataFrame:
 
 def branch_of_source(sources: DataFrame, branches: DataFrame) -> DataFrame:
     """Lowest branch id whose file key occurs in the lower-case source name, else null."""
-    keys = branches.filter(F.col("file_key").isNotNull()).select("branch_id", "file_key")
-    hits = (sources.join(keys, F.lower(F.col("source")).contains(F.col("file_key")), "inner")
-            .groupBy("source").agg(F.min("branch_id").alias("branch_id")))
-    return sources.join(hits, "source", "left")
+    return sources.join(branches_by_file_key(sources, branches), "source", "left")
 
 
 def catalog_coverage_by_branch(sources: DataFrame, clean: DataFrame, index: DataFrame,

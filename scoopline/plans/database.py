@@ -1,44 +1,32 @@
 """End-to-end database runs: sheets to orders, full rebuild, reload, resumable order load.
 
 A run writes the eleven tables as snapshots in a ``TableStore`` folder,
-parents before children, and keeps every rejected input row with its table
+parents before children, and keeps every rejected input row with its place
 and reason.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.quantities import truncated_number
+from ..operators import lifecycle as lc
 from ..operators import master as ms
 from ..operators import orders as od
 from ..operators import people as pp
+from ..operators.integrity import dense_ids
 from ..session import cut_lineage, fresh_path
 from ..sources import order_files as of
 from ..sources.files import exists
-from ..sources.sheets import read_sheet_folder
 from ..sources.tables_io import TableStore, save_tables
-from ..tables import Inputs
+from ..tables import DATABASE_SCHEMAS, Inputs
 from . import cleaning
 
-# Header aliases of the clean files written by the sheet cleaning, added to
-# the order-file aliases so that both kinds of file load the same way.
-CLEAN_FILE_ALIASES = (
-    ("id", ("id", "id_producto", "producto_id", "product_id")),
-    ("product", ("producto", "nombre_producto", "item", "nombre", "product")),
-    ("category", ("categoria", "cat", "category")),
-    ("family", ("familia", "fam", "family")),
-    ("branch", ("sucursal",)),
-    ("quantity", ("cantidad", "cant", "qty", "unidades")),
-    ("date", ("fecha_emision", "fecha", "timestamp", "sheet_date")),
-    ("employee", ("dni_empleado", "empleado_dni", "dni_emp", "dniemp")),
-    ("admin", ("dni_admin", "admin_dni", "dni_adm", "dniadm")),
-)
-
 
 @dataclass
 class SheetOrders:
@@ -47,36 +35,59 @@ class SheetOrders:
     load: od.OrderLoad
 
 
-def _people_with_provider(t: Inputs) -> pp.People:
+def people_with_provider(t: Inputs) -> pp.People:
     return pp.with_default_provider(pp.load_people_by_role(t.roster, t.branches), t.branches).materialized()
 
 
-def sheets_to_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     md: ms.MasterData | None = None, people: pp.People | None = None) -> SheetOrders:
-    """Write the clean file of every readable sheet, then load those files as order files."""
+def clean_file_of(source: Column) -> Column:
+    """Name of the clean file written for a sheet."""
+    return F.concat(F.lit(rules.CLEAN_FILE_PREFIX), F.regexp_replace(source, "(?i)\\.csv$", ""), F.lit(".csv"))
+
+
+def whole_units(lines: DataFrame) -> Column:
+    """Stock and amount to send of a clean line, each cut to whole units; what is no number counts as 0."""
+    def part(c: str) -> Column:
+        return F.coalesce(truncated_number(lines[c].cast("string")), F.lit(0).cast("long"))
+
+    return part("pozo") + part("salon") + part("mandar")
+
+
+def clean_line_records(lines: DataFrame) -> DataFrame:
+    """Numbered clean lines as records of an order file, the same as reading the written clean files."""
+    def text(c: str) -> Column:
+        return F.trim(F.coalesce(c, F.lit("")))
+
+    records = lines.select(clean_file_of(F.col("source")).alias("source"), "line_no", text("product").alias("product"),
+                           text("category").alias("category"), text("family").alias("family"),
+                           F.lit("").alias("branch"), text("sheet_date").alias("date"), whole_units(lines).alias("qty"))
+    return records.withColumn("kept", F.col("qty") > 0)
+
+
+def file_records(order_files: DataFrame) -> DataFrame:
+    return of.line_quantities(of.scan_aliased_orders(order_files))
+
+
+def sheets_to_orders(spark: SparkSession, folder: str, out_dir: str | None = None) -> SheetOrders:
+    """Write the clean file of every readable sheet, then load those files as order files.
+
+    Writes the order tables, what was refused and why, and the counts of
+    staged and loaded lines next to the clean files.
+    """
     t = Inputs(spark, folder)
-    target = out_dir or fresh_path(spark, "clean-sheets")
+    target = out_dir or fresh_path(spark, "sheet-orders")
     p = cleaning.SheetCleaning(t.sheet_files, t.catalog_products, t.name_aliases, t.section_rules)
-    written = cut_lineage(cleaning.write_clean_sheets(p.clean, p.readable_sources, target), "clean-written")
-    files = read_sheet_folder(spark, f"{target}/*", glob=f"{rules.CLEAN_FILE_PREFIX}*.csv")
-    records = of.line_quantities(of.scan_aliased_orders(files, CLEAN_FILE_ALIASES))
-    md = md or ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
-    people = people or _people_with_provider(t)
-    load = od.load_orders(records, files.select("source"), md, people)
+    written = cut_lineage(cleaning.write_clean_sheets(p.clean, p.readable_sources, f"{target}/files"), "clean-written")
+    md = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
+    load = od.OrderLoad(clean_line_records(written), p.readable_sources.select(clean_file_of(F.col("source")).alias("source")),
+                        md, people_with_provider(t))
+    save_tables(od.load_tables(load), target)
     return SheetOrders(written, p.clean, load)
 
 
 def reconcile_sheet_orders(so: SheetOrders) -> DataFrame:
     """Per clean row: amount to send, staged and loaded quantity, and why they differ."""
-    w = so.written.withColumn("source_file", F.concat(F.lit(rules.CLEAN_FILE_PREFIX),
-                                                     F.regexp_replace("source", "(?i)\\.csv$", ""), F.lit(".csv")))
-
-    def t(c):
-        v = F.col(c)
-        return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0)).otherwise(
-            truncated_number(v.cast("string")))
-
-    staged = (t("pozo") + t("salon") + t("mandar")).cast("long")
+    w = so.written.withColumn("source_file", clean_file_of(F.col("source")))
+    staged = whole_units(w)
     st = so.load.line_status.select(F.col("source").alias("source_file"), "line_no", "product_id",
                                     F.col("status").alias("_st"), F.col("quantity").alias("_q"))
     per_line = st.groupBy("source_file", "line_no").agg(
@@ -94,116 +105,149 @@ def reconcile_sheet_orders(so: SheetOrders) -> DataFrame:
 
 @dataclass
 class Rebuild:
+    """A database just built: its tables, the steps that led to them, and what they turned away."""
+
     store: TableStore
+    sheets: cleaning.SheetCleaning
     md: ms.MasterData
     people: pp.People
     load: od.OrderLoad
-    rejected: dict[str, DataFrame]
-
-
-def _all_order_sources(spark: SparkSession, folder: str, clean_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = Inputs(spark, folder)
-    clean_files = read_sheet_folder(spark, f"{clean_dir}/*", glob=f"{rules.CLEAN_FILE_PREFIX}*.csv")
-    files = clean_files.select("source", "content").unionByName(t.order_files.select("source", "content"))
-    records = of.line_quantities(of.scan_aliased_orders(files, CLEAN_FILE_ALIASES))
-    return records, files.select("source")
+    n_rejected: dict[str, int]
 
 
 def rebuild_database(spark: SparkSession, folder: str, root: str | None = None,
                      as_of=rules.DEFAULT_AS_OF) -> Rebuild:
-    """Reset the tables and load master data, people, a provider and all order files, in order."""
+    """Reset the tables and load master data, people, a provider and all order files, in order.
+
+    Sheets are cleaned and loaded together with the order files, under the
+    names of their clean files. Next to the tables stand ``rejected`` (a table of
+    places and reasons per database table), ``rejected_rows`` (one list for all inputs)
+    and ``load_summary``.
+    """
     t = Inputs(spark, folder)
     store = TableStore(spark, root or fresh_path(spark, "database"))
     store.reset()
     md = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
-    store.overwrite("branch", md.branches)
-    store.overwrite("category", md.categories)
-    store.overwrite("family", md.families)
-    store.overwrite("product", md.products)
-    people = _people_with_provider(t)
-    for name, df in (("person", people.person), ("employee", people.employee), ("admin", people.admin),
-                     ("provider", people.provider)):
-        store.overwrite(name, df)
-    clean_dir = fresh_path(spark, "clean-sheets")
+    people = people_with_provider(t)
     p = cleaning.SheetCleaning(t.sheet_files, t.catalog_products, t.name_aliases, t.section_rules)
-    cut_lineage(cleaning.write_clean_sheets(p.clean, p.readable_sources, clean_dir), "clean-written")
-    records, sources = _all_order_sources(spark, folder, clean_dir)
-    load = od.load_orders(records, sources, md, people, as_of)
-    store.append("order_header", load.headers)
-    store.append("order_line", load.lines)
-    roles = people.outcomes.join(t.roster.select("line_no", "role"), "line_no", "left").filter(
-        F.col("outcome") == "rejected")
-    scanned = ms.scan_master_csv(t.catalog_products)
-    rejected = {
-        "branch": md.branch_rejects.select(F.col("branch_id").alias("input_position"), "reason"),
-        "category": t.catalog_groups.filter((F.col("kind") == "category") & F.col("name").isNull())
-        .select(F.col("line_no").cast("long").alias("input_position"), F.lit("name_not_null").alias("reason")),
-        "family": t.catalog_groups.filter((F.col("kind") == "family") & F.col("name").isNull())
-        .select(F.col("line_no").cast("long").alias("input_position"), F.lit("name_not_null").alias("reason")),
-        "product": scanned.filter(~F.col("valid")).select(F.col("line_no").cast("long").alias("input_position"),
-                                                          "reason")
-        .unionByName(md.product_status.filter(F.col("status") == "rejected")
-                     .select(F.col("line_no").cast("long").alias("input_position"), "reason")),
-        "person": roles.select(F.col("line_no").alias("input_position"), "reason"),
-        "employee": roles.filter(F.col("role") == rules.ROLE_EMPLOYEE).select(
-            F.col("line_no").alias("input_position"), "reason"),
-        "admin": roles.filter(F.col("role") == rules.ROLE_ADMIN).select(
-            F.col("line_no").alias("input_position"), "reason"),
-        "provider": roles.filter(F.col("role") == rules.ROLE_PROVIDER).select(
-            F.col("line_no").alias("input_position"), "reason"),
-        "order_header": load.result.filter(F.col("status") != "loaded").select(
-            F.col("source").alias("input_position"), F.col("status").alias("reason")),
+    p.clean = cut_lineage(p.clean, "clean-rows")
+    lines = cleaning.sort_clean_rows(p.clean).withColumnRenamed("row_number", "line_no")
+    records = clean_line_records(lines).unionByName(file_records(t.order_files).select(*od.RECORD_COLUMNS))
+    sources = p.readable_sources.select(clean_file_of(F.col("source")).alias("source")).union(
+        t.order_files.select("source"))
+    load = od.OrderLoad(records, sources, md, people, as_of)
+    for name, table in (("category", md.categories), ("family", md.families), ("product", md.products),
+                        ("branch", md.branches), ("person", people.person), ("employee", people.employee),
+                        ("admin", people.admin), ("provider", people.provider), ("order_header", load.headers),
+                        ("order_line", load.lines)):
+        store.overwrite(name, table)
+    n_rejected = save_tables(_rejected_by_table(t, md, people, load), f"{store.root}/rejected")
+    rb = Rebuild(store, p, md, people, load, n_rejected)
+    save_tables({"rejected_rows": load_rejects(rb, t), "load_summary": summary(p, people, load, store.read("delivery"))},
+                store.root)
+    return rb
+
+
+def _rejected_by_table(t: Inputs, md: ms.MasterData, people: pp.People, load: od.OrderLoad) -> dict[str, DataFrame]:
+    """Place in the input and reason of every row turned away, per table that it was meant for."""
+    def at_line(rows: DataFrame, place: str = "line_no") -> DataFrame:
+        return rows.select(F.col(place).cast("long").alias("input_position"), "reason")
+
+    def nameless(kind: str) -> DataFrame:
+        return at_line(t.catalog_groups.filter((F.col("kind") == kind) & F.col("name").isNull())
+                       .withColumn("reason", F.lit("name_not_null")))
+
+    lines = _rejected_roster_lines(people).join(t.roster.select("line_no", "role"), "line_no", "left")
+    files = load.result.filter(F.col("status") != "loaded")
+    return {
+        "branch": at_line(md.branch_rejects, "branch_id"),
+        "category": nameless("category"), "family": nameless("family"),
+        "product": at_line(ms.scan_master_csv(t.catalog_products).filter(~F.col("valid"))).unionByName(
+            at_line(md.product_status.filter(F.col("status") == "rejected"))),
+        "person": at_line(lines),
+        "employee": at_line(lines.filter(F.col("role") == rules.ROLE_EMPLOYEE)),
+        "admin": at_line(lines.filter(F.col("role") == rules.ROLE_ADMIN)),
+        "provider": at_line(lines.filter(F.col("role") == rules.ROLE_PROVIDER)),
+        "order_header": files.select(F.col("source").alias("input_position"), F.col("status").alias("reason")),
         "order_line": load.line_status.filter(F.col("status") != "loaded").select(
             F.concat_ws(":", "source", "line_no").alias("input_position"), F.col("status").alias("reason")),
-        "delivery": spark.createDataFrame([], "input_position string, reason string"),
+        "delivery": t.spark.createDataFrame([], "input_position string, reason string"),
     }
-    save_tables(rejected, f"{store.root}/rejected")
-    return Rebuild(store, md, people, load, rejected)
+
+
+def _rejected_roster_lines(people: pp.People) -> DataFrame:
+    return people.outcomes.filter(F.col("outcome") == "rejected").select("line_no", "reason")
+
+
+def load_rejects(rb: Rebuild, t: Inputs) -> DataFrame:
+    """Every input row that a rebuild turned away: input table, file, line and reason.
+
+    ``source`` names the file as uploaded, and is null for tables that are no
+    files; ``line_no`` is null where a whole file was refused, and the branch id
+    for branches. Stored rows with a warning, lines without a quantity and
+    repeats that add nothing are no rejects.
+    """
+    def rows(table: str, found: DataFrame, line: str | None = None, source: Column | None = None) -> DataFrame:
+        return found.select(F.lit(table).alias("input"), (F.lit(None) if source is None else source).cast("string")
+                            .alias("source"), (F.col(line) if line else F.lit(None)).cast("long").alias("line_no"),
+                            "reason")
+
+    refused = F.col("status").isin("rejected", "duplicate_id", "duplicate_name")
+    products = rb.md.product_status.filter(refused).select("line_no", F.coalesce("reason", "status").alias("reason"))
+    # A file of the load is a sheet's clean file or an order file.
+    names = rb.sheets.readable_sources.select(clean_file_of(F.col("source")).alias("source"),
+                                              F.col("source").alias("sheet"), F.lit("sheet_files").alias("input"))
+    names = names.unionByName(t.order_files.select("source", F.col("source").alias("sheet"),
+                                                   F.lit("order_files").alias("input")))
+    files = rb.load.outcomes.filter(F.col("status") != "loaded").select(
+        "source", F.lit(None).cast("int").alias("line_no"), F.col("status").alias("reason"))
+    loaded = files.unionByName(od.rejected_lines(rb.load)).join(names, "source").select(
+        "input", F.col("sheet").alias("source"), F.col("line_no").cast("long"), "reason")
+    return reduce(DataFrame.unionByName, [
+        rows("branches", rb.md.branch_rejects, "branch_id"),
+        rows("catalog_products", ms.scan_master_csv(t.catalog_products).filter(~F.col("valid")), "line_no"),
+        rows("catalog_products", products, "line_no"), rows("roster", _rejected_roster_lines(rb.people), "line_no"),
+        rows("sheet_files", rb.sheets.unreadable, source=F.col("source")), loaded])
 
 
 def table_report(rb: Rebuild) -> DataFrame:
     """Rows stored and input rows rejected per table after a run."""
-    from ..tables import DATABASE_SCHEMAS
-
-    spark, turned_away = rb.store.spark, f"{rb.store.root}/rejected"
-    rows = [(table, rb.store.read(table).count(), spark.read.parquet(f"{turned_away}/{table}").count())
-            for table in DATABASE_SCHEMAS]
-    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_rejected bigint")
+    rows = [(table, rb.store.rows(table), rb.n_rejected[table]) for table in DATABASE_SCHEMAS]
+    return rb.store.spark.createDataFrame(rows, "table_name string, n_rows bigint, n_rejected bigint")
 
 
 def reload_data_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every loader again over a loaded database without a reset; nothing may change."""
+    """Run every loader again over a loaded database without a reset; nothing may change.
+
+    Rows whose key is stored already are skipped, and so are files that have
+    an order. Returns rows per table and how many of them the second run added.
+    """
     rb = rebuild_database(spark, folder)
-    s = rb.store
     t = Inputs(spark, folder)
-    keys = {"branch": ["branch_id"], "category": ["name"], "family": ["name"], "product": ["product_id"],
-            "person": ["dni"], "employee": ["dni"], "admin": ["dni"], "provider": ["dni"]}
-    md2 = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
-    people2 = _people_with_provider(t)
-    second = {"branch": md2.branches, "category": md2.categories, "family": md2.families,
-              "product": md2.products, "person": people2.person, "employee": people2.employee,
-              "admin": people2.admin, "provider": people2.provider}
-    rows = []
-    for table, batch in second.items():
-        new = batch.join(s.read(table), keys[table], "left_anti")
-        if new.limit(1).count():
-            s.append(table, new)
-        rows.append((table, s.read(table).count(), new.count()))
-    loaded_sources = s.read("order_header").count()
-    done = rb.load.headers.select("source")
-    records, sources = rb.load.records, rb.load.outcomes.select("source")
-    pending = sources.join(done, "source", "left_anti")
-    n_new_orders = 0
-    if pending.limit(1).count():
-        again = od.load_orders(records.join(pending, "source", "left_semi"), pending, md2, people2,
-                               first_id=loaded_sources + 1)
-        n_new_orders = again.headers.count()
-    rows.append(("order_header", s.read("order_header").count(), n_new_orders))
-    rows.append(("order_line", s.read("order_line").count(), 0))
-    rows.append(("delivery", s.read("delivery").count(), 0))
+    md = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
+    people = people_with_provider(t)
+    pending = rb.load.sources.join(rb.load.headers, "source", "left_anti")
+    again = od.OrderLoad(rb.load.records.join(pending, "source", "left_semi"), pending, md, people,
+                         first_id=rb.store.rows("order_header") + 1)
+    second = {"branch": (md.branches, ["branch_id"]), "category": (md.categories, ["name"]),
+              "family": (md.families, ["name"]), "product": (md.products, ["product_id"]),
+              "person": (people.person, ["dni"]), "employee": (people.employee, ["dni"]),
+              "admin": (people.admin, ["dni"]), "provider": (people.provider, ["dni"]),
+              "order_header": (again.headers, ["order_id"]), "order_line": (again.lines, ["order_id", "product_id"]),
+              "delivery": (missing_deliveries(rb.store.read("order_header"), rb.store.read("delivery"), people),
+                           ["order_id"])}
+    added = {table: rb.store.append(table, batch.join(rb.store.read(table), key, "left_anti"))
+             for table, (batch, key) in second.items()}
+    rows = [(table, rb.store.rows(table), added[table]) for table in DATABASE_SCHEMAS]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_new bigint")
 
 
+def missing_deliveries(headers: DataFrame, deliveries: DataFrame, people: pp.People) -> DataFrame:
+    """Deliveries to add for orders that are delivered but have none."""
+    found = lc.backfill_deliveries(headers, deliveries, people)
+    return found.filter(F.col("verdict") == "backfilled").select(*lc.DELIVERY_KEY)
+
+
 def resume_order_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load order files in runs that skip sources already committed, as after a stop part way.
 
@@ -215,29 +259,26 @@ def resume_order_load(spark: SparkSession, folder: str, root: str | None = None)
     """
     t = Inputs(spark, folder)
     md = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
-    people = _people_with_provider(t)
-    records = cut_lineage(of.line_quantities(of.scan_aliased_orders(t.order_files)), "resume-records")
-    sources = t.order_files.select("source").distinct()
-    n = sources.count()
-    half = sources.orderBy("source").limit(n // 2)
+    people = people_with_provider(t)
+    records = cut_lineage(file_records(t.order_files), "resume-records")
+    sources = cut_lineage(dense_ids(t.order_files.select("source").distinct(), ["source"], id_col="place"), "resume-sources")
+    half = sources.select((F.max("place") / 2).cast("long")).scalar()
     root = root or fresh_path(spark, "resume")
     ledger_path = f"{root}/ledger"
 
-    def run(limit_to: DataFrame | None) -> None:
+    def run(files: DataFrame) -> None:
         done = _read_ledger(spark, ledger_path)
-        todo = sources.join(done, "source", "left_anti")
-        if limit_to is not None:
-            todo = todo.join(limit_to, "source", "left_semi")
-        if todo.limit(1).count() == 0:
+        todo = cut_lineage(files.select("source").join(done, "source", "left_anti"), "resume-todo")
+        if todo.isEmpty():
             return
         first_id = (done.agg(F.max("order_id")).first()[0] or 0) + 1
-        load = od.load_orders(records.join(todo, "source", "left_semi"), todo, md, people, first_id=first_id)
+        load = od.OrderLoad(records.join(todo, "source", "left_semi"), todo, md, people, first_id=first_id)
         lines = load.lines.groupBy("order_id").agg(F.collect_list(F.struct("product_id", "quantity")).alias("lines"))
         load.result.join(lines, "order_id", "left").write.mode("append").parquet(ledger_path)
 
-    run(half)
-    run(None)
-    run(None)
+    run(sources.filter(F.col("place") <= half))
+    run(sources)
+    run(sources)
     return _read_ledger(spark, ledger_path)
 
 
@@ -249,27 +290,27 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def summary(p: cleaning.SheetCleaning, people: pp.People, load: od.OrderLoad, deliveries: DataFrame) -> DataFrame:
+    """One row per metric of a run: what was cleaned, loaded and rejected."""
+    loaded = F.col("status") == "loaded"
+    counted = [
+        (p.readable_sources, "sheets_ok", None), (p.unreadable, "sheets_failed", None), (p.clean, "clean_rows", None),
+        (people.outcomes, "people_loaded", F.col("outcome") == "loaded"),
+        (people.outcomes, "people_rejected", F.col("outcome") == "rejected"),
+        (load.outcomes, "orders_created", loaded), (load.outcomes, "orders_skipped", ~loaded),
+        (load.staged, "lines_staged", None), (load.lines, "lines_loaded", None), (deliveries, "deliveries", None),
+    ]
+    return reduce(DataFrame.union, [
+        table.agg(F.count(F.lit(1)) if rule is None else F.count_if(rule)).toDF("value")
+        .select(F.lit(metric).alias("metric"), "value") for table, metric, rule in counted])
+
+
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of what a full run cleaned, loaded and rejected."""
+    """Counts of what a run over sheets, roster and order files cleans, loads and rejects."""
     t = Inputs(spark, folder)
     p = cleaning.SheetCleaning(t.sheet_files, t.catalog_products, t.name_aliases, t.section_rules)
-    from ..sources import sheets
-
-    people = _people_with_provider(t)
+    people = people_with_provider(t)
     md = ms.load_master_data(t.catalog_groups, t.catalog_products, t.branches)
-    records = of.line_quantities(of.scan_aliased_orders(t.order_files))
-    load = od.load_orders(records, t.order_files.select("source"), md, people)
-    with_order = load.headers.select("source")
-    metrics = [
-        ("sheets_ok", p.readable_sources.count()),
-        ("sheets_failed", sheets.quarantine_bad_files(t.sheet_files).count()),
-        ("clean_rows", p.clean.count()),
-        ("people_loaded", people.outcomes.filter(F.col("outcome") == "loaded").count()),
-        ("people_rejected", people.outcomes.filter(F.col("outcome") == "rejected").count()),
-        ("orders_created", load.result.filter(F.col("status") == "loaded").count()),
-        ("orders_skipped", load.result.filter(F.col("status") != "loaded").count()),
-        ("lines_staged", load.records.filter("kept").join(with_order, "source", "left_semi").count()),
-        ("lines_loaded", load.line_status.filter(F.col("status") == "loaded").count()),
-        ("deliveries", 0),
-    ]
-    return spark.createDataFrame(metrics, "metric string, value bigint")
+    load = od.OrderLoad(file_records(t.order_files), t.order_files, md, people)
+    none = spark.createDataFrame([], DATABASE_SCHEMAS["delivery"])
+    return summary(p, people, load, missing_deliveries(load.headers, none, people))

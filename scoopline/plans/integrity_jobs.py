@@ -29,8 +29,17 @@ def resolve_product_keys(spark: SparkSession, folder: str) -> DataFrame:
     return master_data(spark, folder).product_status.drop("name")
 
 
-def load_master_data(spark: SparkSession, folder: str) -> DataFrame:
-    return ms.master_data_rows(master_data(spark, folder))
+def load_master_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load categories, families, products and branches; write the four tables and the refused rows with reasons."""
+    md = master_data(spark, folder)
+    scanned = ms.scan_master_csv(Inputs(spark, folder).catalog_products)
+    status = md.product_status.filter(~F.col("status").isin("loaded", "warned"))
+    products = (scanned.filter(~F.col("valid")).select("line_no", "reason")
+                .unionByName(status.select("line_no", F.coalesce("reason", "status").alias("reason"))))
+    save_tables({"category": md.categories, "family": md.families, "product": md.products, "branch": md.branches,
+                 "rejected_products": products, "rejected_branches": md.branch_rejects.select("branch_id", "reason")},
+                out_dir or fresh_path(spark, "master-data"))
+    return ms.master_data_rows(md)
 
 
 def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +205,7 @@ def write_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -
     store.append("category", again)
     rows = []
     for table, schema in DATABASE_SCHEMAS.items():
-        n = store.read(table).count()
+        n = store.rows(table)
         rows += [(table, f.name, f.dataType.simpleString(), n) for f in schema.fields]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, n_rows bigint")
 

@@ -50,9 +50,13 @@ def open_orders_with_inactive_staff(spark: SparkSession, folder: str) -> DataFra
     return pp.open_orders_with_inactive_staff(t.order_headers, stored_people(spark, folder))
 
 
-def ensure_default_provider(spark: SparkSession, folder: str) -> DataFrame:
+def ensure_default_provider(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The provider for deliveries; writes the person and provider tables, with a placeholder if there was none."""
     t = Inputs(spark, folder)
-    return pp.ensure_default_provider(stored_people(spark, folder), t.branches)
+    people = stored_people(spark, folder)
+    added = pp.with_default_provider(people, t.branches)
+    save_tables({"person": added.person, "provider": added.provider}, out_dir or fresh_path(spark, "provider"))
+    return pp.ensure_default_provider(people)
 
 
 VALIDATE_HQ_ROLES_SQL = """

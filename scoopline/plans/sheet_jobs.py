@@ -104,11 +104,10 @@ def clean_sheets(spark: SparkSession, folder: str, out_dir: str | None = None) -
     p = _pipeline(spark, folder)
     target = out_dir or fresh_path(spark, "cleaned")
     p.clean = cut_lineage(p.clean, "clean-rows")
-    failed = cut_lineage(sheets.quarantine_bad_files(p.sheet_files), "unreadable-sheets")
     written = cleaning.write_clean_sheets(p.clean, p.readable_sources, f"{target}/files")
-    counts = p.readable_sources.agg(F.count_distinct("source").alias("processed")).crossJoin(
-        failed.agg(F.count_distinct("source").alias("failed")))
-    save_tables({"lines": written, "unreadable": failed, "counts": counts}, target)
+    readable = F.col("p.reason").isNull()
+    counts = p.parsed.agg(F.count_if(readable).alias("processed"), F.count_if(~readable).alias("failed"))
+    save_tables({"lines": written, "unreadable": p.unreadable, "counts": counts}, target)
     return p.clean
 
 

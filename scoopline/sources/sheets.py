@@ -161,48 +161,53 @@ def _parse(content: Column) -> Column:
 
 
 def parse_uploads(sheet_files: DataFrame) -> DataFrame:
-    """One row per distinct source with its parse in struct column ``p``.
+    """One row per distinct source with its date and its parse in struct column ``p``.
 
     ``p`` holds delimiter, rows (array of raw-field arrays), width (fields of
     the first record), bad_row (first record wider than the first one) and
     reason (``empty``, ``too_wide`` or null when the file is readable).
+    Parsing is the costly part of reading sheets, so a job that needs several
+    of the tables below stores this one first.
     """
-    return distinct_uploads(sheet_files).select("source", _parse(F.col("content")).alias("p"))
+    return distinct_uploads(sheet_files).select("source", sheet_date(F.col("content")).alias("sheet_date"),
+                                                _parse(F.col("content")).alias("p"))
 
 
-def quarantine_bad_files(sheet_files: DataFrame) -> DataFrame:
-    """Sheet files that cannot be parsed: ``empty`` or ``too_wide``, with the first offending record."""
-    p = parse_uploads(sheet_files)
+def unreadable_sheets(parsed: DataFrame) -> DataFrame:
+    """Parsed sheets that are no grid: ``empty`` or ``too_wide``, with the first offending record."""
     verdict = F.struct(F.col("p.reason").alias("reason"),
                        F.when(F.col("p.reason") == "too_wide", F.col("p.bad_row")).cast("int").alias("row_idx"))
-    return (p.select("source", F.explode(F.when(F.col("p.reason").isNotNull(), F.array(verdict))).alias("q"))
+    return (parsed.select("source", F.explode(F.when(F.col("p.reason").isNotNull(), F.array(verdict))).alias("q"))
             .select("source", "q.reason", "q.row_idx"))
 
 
-def readable_rows(sheet_files: DataFrame) -> DataFrame:
+def quarantine_bad_files(sheet_files: DataFrame) -> DataFrame:
+    """Sheet files that cannot be parsed, with the reason."""
+    return unreadable_sheets(parse_uploads(sheet_files))
+
+
+def _readable_rows(parsed: DataFrame) -> DataFrame:
     """``(source, width, row_idx, fields)`` for every record of the readable sheets."""
-    p = parse_uploads(sheet_files)
     rows = F.when(F.col("p.reason").isNull(), F.col("p.rows"))
-    return (p.select("source", F.col("p.width").alias("width"), F.posexplode(rows).alias("row_idx", "fields"))
+    return (parsed.select("source", F.col("p.width").alias("width"), F.posexplode(rows).alias("row_idx", "fields"))
             .withColumn("row_idx", F.col("row_idx").cast("int")))
 
 
-def readable_sources(sheet_files: DataFrame) -> DataFrame:
-    p = parse_uploads(sheet_files)
-    return p.select(F.explode(F.when(F.col("p.reason").isNull(), F.array("source"))).alias("source"))
+def readable_sources(parsed: DataFrame) -> DataFrame:
+    return parsed.select(F.explode(F.when(F.col("p.reason").isNull(), F.array("source"))).alias("source"))
 
 
 def scan_cell_grid(sheet_files: DataFrame) -> DataFrame:
     """Headerless string grid of each readable sheet, short records padded with empty cells."""
-    rows = readable_rows(sheet_files)
+    rows = _readable_rows(parse_uploads(sheet_files))
     cells = F.transform("fields", lambda f: unquote_cell(f))
     padding = F.array_repeat(F.lit(""), F.col("width") - F.size("fields"))
     return rows.select("source", "row_idx", F.concat(cells, padding).alias("cells"))
 
 
-def sheet_cells(sheet_files: DataFrame) -> DataFrame:
+def sheet_cells(parsed: DataFrame) -> DataFrame:
     """Long form of the grid: one row per non-empty cell ``(source, row_idx, col_idx, cell)``."""
-    rows = readable_rows(sheet_files)
+    rows = _readable_rows(parsed)
     return (rows.select("source", "row_idx", F.posexplode("fields").alias("col_idx", "raw"))
             .select("source", "row_idx", F.col("col_idx").cast("int").alias("col_idx"),
                     unquote_cell(F.col("raw")).alias("cell"))
@@ -224,19 +229,20 @@ def day_month_year(token: Column) -> Column:
     return F.when(token.rlike(_DATE_PARTS) & (year >= 1), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def detect_sheet_dates(sheet_files: DataFrame, sample_bytes: int = rules.DATE_SAMPLE_BYTES,
-                       max_lines: int = rules.DATE_SAMPLE_LINES) -> DataFrame:
-    """Order date of each sheet as ``dd/MM/yyyy``: first valid date on a line with ``fecha``, else the first."""
-    up = distinct_uploads(sheet_files)
-    text = decode_text(F.substring("content", 1, sample_bytes))
-    lines = F.slice(F.split(text, _PHYSICAL_LINE_BREAK, -1), 1, max_lines)
-    per_line = up.select("source", F.posexplode(lines).alias("line_no", "line"))
-    tokens = (per_line
-              .select("source", "line_no", F.col("line").rlike("(?iU)\\bfecha\\b").alias("keyword"),
-                      F.posexplode(F.regexp_extract_all("line", F.lit(_DATE_TOKEN), 0)).alias("pos", "tok"))
-              .select("source", "line_no", "keyword", "pos", day_month_year(F.col("tok")).alias("date"))
-              .filter(F.col("date").isNotNull()))
-    best = (tokens.groupBy("source")
-            .agg(F.min(F.struct((~F.col("keyword")).alias("plain"), "line_no", "pos", "date")).alias("b"))
-            .select("source", F.date_format("b.date", "dd/MM/yyyy").alias("sheet_date")))
-    return up.select("source").join(best, "source", "left")
+def sheet_date(content: Column, sample_bytes: int = rules.DATE_SAMPLE_BYTES,
+               max_lines: int = rules.DATE_SAMPLE_LINES) -> Column:
+    """Order date of a sheet as ``dd/MM/yyyy``: first valid date on a line with ``fecha``, else the first."""
+    lines = F.slice(F.split(decode_text(F.substring(content, 1, sample_bytes)), _PHYSICAL_LINE_BREAK, -1), 1, max_lines)
+
+    def dates(line: Column, line_no: Column) -> Column:
+        plain = ~line.rlike("(?iU)\\bfecha\\b")
+        return F.transform(F.regexp_extract_all(line, F.lit(_DATE_TOKEN), 0), lambda token, at: F.struct(
+            plain.alias("plain"), line_no.alias("line_no"), at.alias("at"), day_month_year(token).alias("date")))
+
+    found = F.filter(F.flatten(F.transform(lines, dates)), lambda d: d["date"].isNotNull())
+    return F.date_format(F.array_min(found)["date"], "dd/MM/yyyy")
+
+
+def detect_sheet_dates(sheet_files: DataFrame) -> DataFrame:
+    """Order date per distinct source, null where the top of the sheet has none."""
+    return distinct_uploads(sheet_files).select("source", sheet_date(F.col("content")).alias("sheet_date"))

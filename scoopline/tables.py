@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 INPUT_TABLES = (
     "catalog_products", "catalog_groups", "name_aliases", "section_rules",
     "branches", "roster", "sheet_files", "order_files", "order_headers",
-    "order_lines", "deliveries", "order_changes",
+    "order_lines", "deliveries", "order_changes", "file_changes",
 )
 
 
