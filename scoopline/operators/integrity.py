@@ -172,10 +172,13 @@ def insert_if_absent(table: DataFrame, batch: DataFrame, key: list[str], order:
     Adds ``origin``: ``table`` or ``batch``. Where the table holds a key more
     than once, its first row by ``table_order`` stands for it.
     """
-    t = rank_within(table, key, table_order, rank_col="_r").filter(F.col("_r") == 1).drop("_r")
-    b = rank_within(batch, key, order, rank_col="_r").filter(F.col("_r") == 1).drop("_r")
-    new = b.join(t.select(*key), key, "left_anti")
-    cols = t.columns
+    def firsts(rows: DataFrame, by: list[str]) -> DataFrame:
+        rest = [c for c in rows.columns if c not in by and c not in key]
+        return rows.groupBy(*key).agg(F.min(F.struct(*by, *rest)).alias("_first")).select(*key, "_first.*")
+
+    t = firsts(table, table_order)
+    new = firsts(batch, order).join(t.select(*key), key, "left_anti")
+    cols = table.columns
     return (t.select(*cols, F.lit("table").alias("origin"))
             .unionByName(new.select(*cols, F.lit("batch").alias("origin"))))
 
