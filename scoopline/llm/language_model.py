@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 from scoopline.llm.ngrams import word_hashes
 from scoopline.llm.repeats import binary
 from scoopline.llm.storage import stored
+from scoopline.llm.windows import mix
 
 CLASSES = 64
-PAIRS = 1024
-FEATURES = 2 * CLASSES + PAIRS
-CONTEXTS = CLASSES * CLASSES
-STEP_TOKENS = 1 << 14
 COMMON_WORDS = 1 << 17
+OWN_LEAVES = 30_000
+BRANCHES = 32
+TABLE_ROWS = 1 << 18
+PARTS = 16
+TRAINER_TOKENS = 1 << 22
+STEP_TOKENS = 1 << 11
+RATE = 0.2
 SMOOTH = 0.1
 END = np.uint64(0x51ED270B0A1F3C77)
+# Features at each level of the tree: 0 the word before, 1 the two words before, 2 the one before the last (a skip).
+FEATURES = ((0, 1, 2), (0, 1), (0,))
+_NODE = np.uint64(0x9E3779B97F4A7C15)
+_ROW = np.uint64(0xC2B2AE3D27D4EB4F)
 _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 
 
 class Tokens(NamedTuple):
-    """Tokens of some texts in a row: word hash, class, context, and where each text starts and its length."""
+    """Tokens of some texts in a row: word hash, class, context features, and where each text starts and its length."""
 
     words: np.ndarray
     classes: np.ndarray
@@ -39,7 +47,7 @@ def read_tokens(texts: list[bytes]) -> Tokens:
     """Lower-cased words with one end token per text.
 
     A word's class comes from its last three letters. The context of a token
-    is made of the class before it and the class before that.
+    is made of the word before it, both words before it, and the one before the last.
     """
     texts = [text.lower() for text in texts]
     hashes, sizes = word_hashes(texts)
@@ -53,39 +61,100 @@ def read_tokens(texts: list[bytes]) -> Tokens:
     words, classes = np.full(len(hashes) + len(sizes), END), np.zeros(len(hashes) + len(sizes), np.int64)
     words[at], classes[at] = hashes, 1 + (ending * np.uint32(2654435769) >> 8) % (CLASSES - 1)
     starts = np.cumsum(sizes + 1) - sizes - 1
-    before, skip = np.append(0, classes)[:len(classes)], np.append([0, 0], classes)[:len(classes)]
-    before[starts], skip[starts] = 0, 0
-    return Tokens(words, classes, before * CLASSES + skip, starts, sizes + 1)
+    before, skip = (np.append(np.zeros(n, np.uint64), words)[:len(words)] for n in (1, 2))
+    before[starts], skip[starts], skip[starts[sizes > 0] + 1] = 0, 0, 0
+    return Tokens(words, classes, np.stack([before, mix(before, skip), mix(skip, skip)]), starts, sizes + 1)
 
 
-def context_features() -> np.ndarray:
-    """Three features per context: the class before, the class before that (a skip), and a hash of both."""
-    before, skip = np.divmod(np.arange(CONTEXTS), CLASSES)
-    return np.stack([before, CLASSES + skip, 2 * CLASSES + (before * 31 + skip * 1009) % PAIRS])
+class Tree(NamedTuple):
+    """Leaves of words. A common word may have its own; all other words of a class share one.
 
+    ``words`` are common words in order, ``own`` their leaves (-1: that of the
+    class), ``shared`` the leaf of each class, and ``bias`` the log share of every branch at every node.
+    """
+
+    words: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
+    bias: np.ndarray
 
-def log_chances(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log probability of each class in each context."""
-    logits = weights[context_features()].sum(axis=0) + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words among the common ones, and whether they are there."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return place, self.words[place] == words
 
+    def leaves(self, place: np.ndarray, known: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of each token, and whether it is the word's own."""
+        own = np.where(known, self.own[place], -1) if len(self.own) else np.full(len(place), -1)
+        return np.where(own < 0, self.shared[classes], own), own >= 0
 
-def _learn_step(weights: np.ndarray, past: np.ndarray, bias: np.ndarray, contexts: np.ndarray,
-                classes: np.ndarray) -> None:
-    """One gradient step on some thousand tokens, smaller for weights already moved much."""
-    seen = np.bincount(contexts * CLASSES + classes, minlength=CONTEXTS * CLASSES).reshape(CONTEXTS, CLASSES)
-    often = seen.sum(axis=1, keepdims=True)
-    error = (seen - often * np.exp(log_chances(weights, bias))).astype(np.float32)
-    slope, size = np.zeros_like(weights), np.zeros(len(weights))
-    for feature in context_features():
-        order = np.argsort(feature, kind="stable")
-        rows, first = np.unique(feature[order], return_index=True)
-        slope[rows] = np.add.reduceat(error[order], first, axis=0)
-        size[rows] = np.add.reduceat(often[order, 0], first)
-    slope /= np.sqrt(np.maximum(size, 1))[:, None]
-    past += slope ** 2
-    weights += (0.2 * slope / np.sqrt(past)).astype(np.float32)
+
+def plant(words: np.ndarray, classes: np.ndarray, often: np.ndarray, tokens: np.ndarray) -> Tree:
+    """A tree of three levels, from common words and the number of tokens of each class.
+
+    Words of one class stand side by side, the more frequent ones first, so
+    that the upper branches part words by their endings.
+    """
+    first = np.lexsort((words, -often))[:OWN_LEAVES]
+    rest = tokens - np.bincount(classes[first], often[first], CLASSES)
+    order = np.lexsort((np.append(-often[first], np.ones(CLASSES)), np.append(classes[first], np.arange(CLASSES))))
+    leaf = np.empty(len(order), np.int64)
+    leaf[order] = np.arange(len(order)) * BRANCHES ** 3 // len(order)
+    own = np.full(len(words), -1)
+    own[first] = leaf[:len(first)]
+    size = np.zeros(BRANCHES ** 3)
+    size[leaf] = np.append(often[first], np.maximum(rest, 0)) + 0.5
+    levels = [size.reshape(BRANCHES ** level, BRANCHES, -1).sum(axis=2) for level in range(3)]
+    share = np.concatenate([x / np.maximum(x.sum(axis=1, keepdims=True), 0.5) for x in levels])
+    return Tree(words, own, leaf[len(first):], np.log(np.maximum(share, 1e-35)).astype(np.float32))
+
+
+def path(leaves: np.ndarray) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
+    """Features, node and branch taken at each level on the way to the leaves."""
+    yield FEATURES[0], np.zeros_like(leaves), leaves >> 10
+    yield FEATURES[1], 1 + (leaves >> 10), leaves >> 5 & 31
+    yield FEATURES[2], 33 + (leaves >> 5), leaves & 31
+
+
+def branch_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray,
+                   node: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Rows of the weight table for each feature at a node, and the probability of each branch."""
+    key = node.astype(np.uint64) * _NODE
+    rows = [((feature ^ key) * _ROW >> np.uint64(46)).astype(np.int64) for feature in features]
+    out = bias[node]
+    for row in rows:
+        out += weights[row]
+    out -= out.max(axis=1, keepdims=True)
+    np.exp(out, out=out)
+    out /= out.sum(axis=1, keepdims=True)
+    return rows, out
+
+
+def leaf_chances(weights: np.ndarray, bias: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Log10 probability of each leaf in its context."""
+    total, every = np.zeros(len(leaves)), np.arange(len(leaves))
+    for features, node, branch in path(leaves):
+        _, chances = branch_chances(weights, bias, contexts[list(features)], node)
+        total += np.log10(np.maximum(chances[every, branch], 1e-35))
+    return total
+
+
+def _learn_step(weights: np.ndarray, past: np.ndarray, seen: np.ndarray, bias: np.ndarray, contexts: np.ndarray,
+                leaves: np.ndarray) -> None:
+    """One gradient step, smaller for rows already moved much; of tokens that share a row, the last one moves it."""
+    every = np.arange(len(leaves))
+    for features, node, branch in path(leaves):
+        rows, chances = branch_chances(weights, bias, contexts[list(features)], node)
+        slope = -chances
+        slope[every, branch] += 1
+        size = np.einsum("ij,ij->i", slope, slope) / BRANCHES
+        for row in rows:
+            moved = past[row] + size
+            past[row] = moved
+            seen[row] += 1
+            weights[row] += slope * (RATE / np.sqrt(moved))[:, None]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -102,43 +171,58 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.max("class").alias("class"), F.sum("n").alias("n"))
 
 
-def train_weights(texts: DataFrame, bias: np.ndarray, mergers: int = 16) -> np.ndarray:
-    """Weights of context features, learned from all texts.
+def train_weights(texts: DataFrame, tree: Tree, n_tokens: int) -> np.ndarray:
+    """Weights of hashed word features, learned from all texts.
 
-    Every task takes gradient steps on the texts it reads; the weights are
-    averaged over tasks by the number of steps, in a few merging tasks first.
+    Every task takes gradient steps on the texts it reads. A row of the table
+    is then averaged over the tasks, each weighing as much as it moved the row; parts of
+    the table are merged in tasks of their own. Tasks read some million tokens each, so that what they
+    send stays in proportion to the texts.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(tree)
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, steps = np.zeros((FEATURES, CLASSES), np.float32), 0
-        past = np.full(weights.shape, 1e-3, np.float32)
+        tree = shared.value
+        weights, seen = np.zeros((TABLE_ROWS, BRANCHES), np.float32), np.zeros(TABLE_ROWS, np.float32)
+        past = np.full(TABLE_ROWS, 1e-2, np.float32)
         for batch in batches:
-            tokens = read_tokens(binary(batch.column("text")))
-            for at in range(0, len(tokens.words), STEP_TOKENS):
-                part = slice(at, at + STEP_TOKENS)
-                _learn_step(weights, past, bias, tokens.contexts[part], tokens.classes[part])
-                steps += 1
-        if steps:
-            yield pa.RecordBatch.from_arrays([pa.array([(weights * steps).tobytes()]), pa.array([steps])],
-                                             ["weights", "steps"])
+            for begin in range(0, len(batch), 1000):
+                tokens = read_tokens(binary(batch.column("text").slice(begin, 1000)))
+                leaves, _ = tree.leaves(*tree.find(tokens.words.view(np.int64)), tokens.classes)
+                for at in range(0, len(leaves), STEP_TOKENS):
+                    part = slice(at, at + STEP_TOKENS)
+                    _learn_step(weights, past, seen, tree.bias, tokens.contexts[:, part], leaves[part])
+        if seen.any():
+            for part, (values, times) in enumerate(zip(np.split(weights, PARTS), np.split(seen, PARTS))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([values.astype(np.float16).tobytes()]),
+                     pa.array([times.tobytes()])], ["part", "weights", "seen"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, steps = np.zeros(FEATURES * CLASSES), 0
+        total: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for weights, n in zip(batch.column(0), batch.column(1).to_pylist()):
-                total += np.frombuffer(weights.as_buffer(), np.float32)
-                steps += n
-        if steps:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()]), pa.array([steps])],
-                                             ["weights", "steps"])
-
-    schema = "weights binary, steps long"
-    parts = texts.select("text").mapInArrow(learn, schema).repartition(mergers).mapInArrow(merge, schema).collect()
-    total = sum((np.frombuffer(p.weights, np.float32) for p in parts), np.zeros(FEATURES * CLASSES, np.float32))
-    return (total / max(sum(p.steps for p in parts), 1)).reshape(FEATURES, CLASSES).astype(np.float32)
-
-
-def _common(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The smallest count that at most ``COMMON_WORDS`` words reach, and those words with their counts."""
+            for part, weights, seen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                times = np.frombuffer(seen.as_buffer(), np.float32)
+                values = np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, BRANCHES) * times[:, None]
+                if part in total:
+                    total[part][0] += values
+                    total[part][1] += times
+                else:
+                    total[part] = [values, times.copy()]
+        for part, (values, times) in total.items():
+            mean = (values / np.maximum(times, 1)[:, None]).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([mean.tobytes()])],
+                                             ["part", "weights"])
+
+    found = (texts.select("text").coalesce(max(1, -(-n_tokens // TRAINER_TOKENS)))
+             .mapInArrow(learn, "part int, weights binary, seen binary").repartition(PARTS, "part")
+             .mapInArrow(merge, "part int, weights binary").collect())
+    table = b"".join(r["weights"] for r in sorted(found, key=lambda r: r["part"]))
+    return np.frombuffer(table or bytes(2 * TABLE_ROWS * BRANCHES), np.float16).reshape(TABLE_ROWS, BRANCHES)
+
+
+def _common(counts: DataFrame) -> tuple[int, pa.Table]:
+    """The smallest count that at most ``COMMON_WORDS`` words reach, and those words with class and count."""
     level = F.floor(F.log2("n") * 8).cast("int")
     least, room = 1 << 62, COMMON_WORDS
     for row in sorted(counts.groupBy(level.alias("level")).agg(
@@ -146,15 +230,16 @@ def _common(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
         if row.words > room:
             break
         least, room = row.least, room - row.words
-    found = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
-    return least, found.column("word").to_numpy(), found.column("n").to_numpy()
+    return least, counts.where(F.col("n") >= least).select("word", "class", "n").toArrow().sort_by("word")
 
 
 def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every text under a model learned from the rows where ``train`` holds.
 
-    A token's probability is that of its class, given the classes before it,
-    times that of the word in its class, from counts over all training texts
+    Words are leaves of a tree. A token's probability is the product of the
+    branches taken, each a softmax over hashed features of the words before:
+    single words, pairs and skips. The 30,000 most frequent words have leaves of their own;
+    others share the leaf of their class, and in it have a share by their count
     (0.1 is added to each; one unseen word per class has count zero). Counts
     of common words are sent to all tasks; the rest meet their counts in a join.
 
@@ -167,43 +252,50 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                        train.alias("train"))
     learned = rows.where("train")
     counts = stored(count_words(learned), "word-counts")
-    sizes = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"),
-                                                               F.count(F.lit(1)).alias("words")).collect()}
-    tokens = np.array([sizes[k].n if k in sizes else 0 for k in range(CLASSES)], float)
-    kinds = np.array([sizes[k].words if k in sizes else 0 for k in range(CLASSES)], float)
-    bias = np.log((tokens + 1) / (tokens.sum() + CLASSES)).astype(np.float32)
-    least, common, often = _common(counts)
+    tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        tokens[r["class"]], kinds[r["class"]] = r["n"], r["words"]
+    least, common = _common(counts)
+    words, classes, often = (common.column(c).to_numpy() for c in ("word", "class", "n"))
+    tree = plant(words, classes, often, tokens)
+    own = tree.own >= 0
+    rest = tokens - np.bincount(classes[own], often[own], CLASSES)
+    rest_size = np.log10(rest + SMOOTH * (kinds - np.bincount(classes[own], minlength=CLASSES) + 1))
     shared = docs.sparkSession.sparkContext.broadcast((
-        log_chances(train_weights(learned, bias), bias) / np.log(10), np.log10(tokens + SMOOTH * (kinds + 1)), common, np.log10(often + SMOOTH)))
+        tree, train_weights(learned, tree, int(tokens.sum())), np.append(np.log10(often + SMOOTH), 0), rest_size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances, class_size, common, log_count = shared.value
+        tree, weights, log_count, rest_size = shared.value
+        weights = weights.astype(np.float32)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
                 read = read_tokens(binary(part.column("text")))
                 words = read.words.view(np.int64)
-                place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-                known = common[place] == words if len(common) else np.zeros(len(words), bool)
-                counted = np.where(known, log_count[place] if len(common) else 0, np.log10(SMOOTH))
-                factor = chances[read.contexts, read.classes] - class_size[read.classes]
+                place, known = tree.find(words)
+                leaves, own = tree.leaves(place, known, read.classes)
+                counted = np.where(known, log_count[place], np.log10(SMOOTH))
+                score = np.where(own, 0, counted - rest_size[read.classes])
+                for begin in range(0, len(words), 1 << 14):
+                    some = slice(begin, begin + (1 << 14))
+                    score[some] += leaf_chances(weights, tree.bias, read.contexts[:, some], leaves[some])
                 rare = np.add.reduceat(~known, read.starts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(read.sizes), pa.array(read.sizes - rare),
-                     *(pa.array(np.add.reduceat(x, read.starts)) for x in (counted, factor)),
+                     *(pa.array(np.add.reduceat(x, read.starts)) for x in (counted, score)),
                      pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, rare)).astype(np.int32)),
                                               pa.array(words[~known]))],
-                    ["doc_id", "n_tokens", "n_common", "counted", "factor", "rare"])
+                    ["doc_id", "n_tokens", "n_common", "counted", "score", "rare"])
 
     found = rows.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_common long, counted double, factor double, rare array<long>")
+        run, "doc_id long, n_tokens long, n_common long, counted double, score double, rare array<long>")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     seen = (found.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"),
                                 F.sum(F.log10(F.col("n") + SMOOTH) - F.log10(F.lit(SMOOTH))).alias("more")))
-    counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
+    more = F.coalesce("more", F.lit(0.0))
     whole = float(np.log10(tokens.sum() + SMOOTH * (kinds.sum() + 1)))
     return found.join(seen, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * whole).alias("base_score"), (counted + F.col("factor")).alias("score"))
+        (F.col("counted") + more - F.col("n_tokens") * whole).alias("base_score"), (F.col("score") + more).alias("score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scoopline.llm.bpe import BytePairs, encode_documents
 from scoopline.llm.exact import exact_duplicates
-from scoopline.llm.language_model import score_texts
+from scoopline.llm.language_model import CLASSES, TABLE_ROWS, leaf_chances, plant, score_texts
 from scoopline.llm.packing import Piece, combinations_filling, full_windows, pack_documents, repeat_counts
 from scoopline.llm.passages import remove_repeated_passages
 from scoopline.llm.personal import find_personal_data, find_spans, luhn, mod97
@@ -253,6 +253,31 @@ def test_language_scores(docs, rows, none):
     assert all(r.train_tokens == total and r.score < 0 for r in got) and score_texts(none, F.lit(True)).count() == 0
 
 
+def test_chances_of_all_words_sum_to_one():
+    draw = np.random.default_rng(3)
+    often = draw.integers(1, 50, 400)
+    classes = draw.integers(0, CLASSES, 400)
+    tree = plant(np.arange(400), classes, often, np.bincount(classes, often, CLASSES) + 5)
+    weights = draw.normal(size=(TABLE_ROWS, 32)).astype(np.float32)
+    leaves = np.append(tree.own, tree.shared)
+    assert len(set(leaves)) == 400 + CLASSES
+    for context in draw.integers(0, 1 << 60, (5, 3, 1)).astype(np.uint64):
+        chances = leaf_chances(weights, tree.bias, np.repeat(context, len(leaves), axis=1), leaves)
+        assert abs((10 ** chances).sum() - 1) < 1e-5
+
+
+def test_score_depends_on_the_order_of_words(spark):
+    pick = random.Random(6)
+    pairs = [f"{a}{b}ing" for a in "bcdfg" for b in "aeiou"]  # made-up words with one ending
+    after = dict(zip(pairs, pairs[1:] + pairs[:1]))
+    ordered = lambda first: " ".join([first, after[first], after[after[first]]])
+    rows = [(i, " ".join(ordered(pick.choice(pairs)) for _ in range(20))) for i in range(600)]
+    rows += [(1000, ordered(pairs[3])), (1001, " ".join(reversed(ordered(pairs[3]).split())))]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"),
+                                            F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert abs(got[1000].base_score - got[1001].base_score) < 1e-9 and got[1000].score > got[1001].score + 1
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_embeddings])
 def test_quality_models_on_held_out_rows(spark, fit, docs):
     pick = random.Random(2)
