@@ -75,10 +75,10 @@ def check_unique_keys(branches: DataFrame, headers: DataFrame, lines: DataFrame,
 
 
 def _orphans(child: DataFrame, table: str, col: str, parent_keys: DataFrame) -> DataFrame:
-    vals = child.select(F.col(col).cast("string").alias("value")).filter(F.col("value").isNotNull())
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).cast("string").alias("value"))
-    return (vals.join(keys, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(f"{table}.{col}").alias("reference"), "value", "n_rows"))
+    # Counting first leaves one row per value for the join, however many rows refer to it.
+    counted = child.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (counted.join(parent_keys.toDF("key"), "key", "left_anti")
+            .select(F.lit(f"{table}.{col}").alias("reference"), F.col("key").cast("string").alias("value"), "n_rows"))
 
 
 def check_foreign_keys(headers: DataFrame, lines: DataFrame, deliveries: DataFrame, changes: DataFrame,
