@@ -30,6 +30,7 @@ END = np.uint64(0x51ED270B0A1F3C77)
 FEATURES = ((0, 1, 2), (0, 1), (0,))
 _NODE = np.uint64(0x9E3779B97F4A7C15)
 _ROW = np.uint64(0xC2B2AE3D27D4EB4F)
+_ALL = np.ones(BRANCHES, np.float32)
 _SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 
 
@@ -118,27 +119,23 @@ def path(leaves: np.ndarray) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.n
     yield FEATURES[2], 33 + (leaves >> 5), leaves & 31
 
 
-def branch_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray,
-                   node: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Rows of the weight table for each feature at a node, and the probability of each branch."""
+def table_rows(features: np.ndarray, node: np.ndarray) -> list[np.ndarray]:
+    """Rows of the weight table for each feature at a node."""
     key = node.astype(np.uint64) * _NODE
-    rows = [((feature ^ key) * _ROW >> np.uint64(46)).astype(np.int64) for feature in features]
-    out = bias[node]
-    for row in rows:
-        out += weights[row]
-    out -= out.max(axis=1, keepdims=True)
-    np.exp(out, out=out)
-    out /= out.sum(axis=1, keepdims=True)
-    return rows, out
+    return [((feature ^ key) * _ROW >> np.uint64(46)).astype(np.int64) for feature in features]
 
 
 def leaf_chances(weights: np.ndarray, bias: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Log10 probability of each leaf in its context."""
     total, every = np.zeros(len(leaves)), np.arange(len(leaves))
     for features, node, branch in path(leaves):
-        _, chances = branch_chances(weights, bias, contexts[list(features)], node)
-        total += np.log10(np.maximum(chances[every, branch], 1e-35))
-    return total
+        out = bias.take(node, axis=0)
+        for row in table_rows(contexts[list(features)], node):
+            out += weights.take(row, axis=0)
+        total += out[every, branch]
+        np.exp(out, out=out)
+        total -= np.log(out @ _ALL)
+    return total / np.log(10)
 
 
 def _learn_step(weights: np.ndarray, past: np.ndarray, seen: np.ndarray, bias: np.ndarray, contexts: np.ndarray,
@@ -146,15 +143,20 @@ def _learn_step(weights: np.ndarray, past: np.ndarray, seen: np.ndarray, bias: n
     """One gradient step, smaller for rows already moved much; of tokens that share a row, the last one moves it."""
     every = np.arange(len(leaves))
     for features, node, branch in path(leaves):
-        rows, chances = branch_chances(weights, bias, contexts[list(features)], node)
-        slope = -chances
+        rows = table_rows(contexts[list(features)], node)
+        before = [weights.take(row, axis=0) for row in rows]
+        slope = bias.take(node, axis=0)
+        for values in before:
+            slope += values
+        np.exp(slope, out=slope)
+        slope *= (-1 / (slope @ _ALL))[:, None]
         slope[every, branch] += 1
         size = np.einsum("ij,ij->i", slope, slope) / BRANCHES
-        for row in rows:
+        for row, values in zip(rows, before):
             moved = past[row] + size
             past[row] = moved
             seen[row] += 1
-            weights[row] += slope * (RATE / np.sqrt(moved))[:, None]
+            weights[row] = values + slope * (RATE / np.sqrt(moved))[:, None]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -276,8 +278,8 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 leaves, own = tree.leaves(place, known, read.classes)
                 counted = np.where(known, log_count[place], np.log10(SMOOTH))
                 score = np.where(own, 0, counted - rest_size[read.classes])
-                for begin in range(0, len(words), 1 << 14):
-                    some = slice(begin, begin + (1 << 14))
+                for begin in range(0, len(words), STEP_TOKENS):
+                    some = slice(begin, begin + STEP_TOKENS)
                     score[some] += leaf_chances(weights, tree.bias, read.contexts[:, some], leaves[some])
                 rare = np.add.reduceat(~known, read.starts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
