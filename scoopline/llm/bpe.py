@@ -154,8 +154,9 @@ class BytePairs:
         first, *words = text.split(" ")
         known = self.words
         known.tidy()
-        for word in set(words).difference(known):
-            known.learn(word, self._encode_text(" " + word))
+        for word in set(words):
+            if word not in known:
+                known.learn(word, self._encode_text(" " + word))
         return np.frombuffer(self._encode_text(first) + b"".join(map(known.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:

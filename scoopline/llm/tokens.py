@@ -90,7 +90,7 @@ class LibraryEncoder:
                     joined.append((word, core))
             else:
                 rest.add(word)
-        letters, rest = list(letters.difference(known)), list(rest.difference(known))
+        letters, rest = ([word for word in some if word not in known] for some in (letters, rest))
         for words, found in ((letters, self._letters(letters)), (rest, self._each(rest))):
             for word, ids in zip(words, found):
                 known.learn(word, ids)
