@@ -86,6 +86,60 @@ def picking_list(final_orders: DataFrame, headers: DataFrame, lines: DataFrame,
         "branch_id", "product_id", "product", "category", "units", "n_orders", "oldest_issued_at")
 
 
+def find_mistyped_quantities(lines: DataFrame, headers: DataFrame, factor: int = 10) -> DataFrame:
+    """Order lines with at least ``factor`` times the quantity that the branch usually orders of the product.
+
+    Usual is the median over all stored lines of the branch and product. It is
+    read off the number of lines per quantity, so a group is as large as its
+    number of different quantities, not of lines.
+    """
+    counted = (lines.filter("quantity > 0").groupBy("order_id", "product_id", "quantity")
+               .agg(F.count(F.lit(1)).alias("n_rows"))
+               .join(headers.select("order_id", "branch_id", "state"), "order_id"))
+    usual = (counted.groupBy("branch_id", "product_id", "quantity").agg(F.sum("n_rows").alias("n"))
+             .groupBy("branch_id", "product_id")
+             .agg(F.percentile("quantity", 0.5, F.col("n")).alias("usual"), F.sum("n").alias("n_lines")))
+    # No median is below 1, so smaller quantities need not be compared.
+    return (counted.filter(F.col("quantity") >= factor).join(usual, ["branch_id", "product_id"])
+            .filter(F.col("quantity") >= factor * F.col("usual"))
+            .select("order_id", "product_id", "quantity", "n_rows", "branch_id", "state", "usual", "n_lines"))
+
+
+def order_backlog_by_day(history: DataFrame, headers: DataFrame) -> DataFrame:
+    """Orders waiting per branch and state at the end of each day on which any order changed, and their mean age.
+
+    ``history`` holds the states of each order by ``step``. The highest step
+    begun by the end of a day counts, so a state ends on the first day of any
+    later step. Orders that enter and leave a state are summed per day, and the
+    running totals are carried over the days without a change.
+    """
+    dated = history.select("order_id", "state", (-F.col("step")).alias("from_last"),
+                           (-F.unix_date(F.to_date("valid_from"))).alias("minus_day"))
+    steps = running_max_before(dated, ["order_id"], ["from_last"], "minus_day", "minus_end").select(
+        "order_id", "state", (-F.col("minus_day")).alias("day"), (-F.col("minus_end")).alias("end"))
+    # One row per calendar day, whatever the number of orders.
+    days = steps.select("day").distinct().withColumn("position", F.row_number().over(Window.orderBy("day")))
+
+    orders = headers.select("order_id", "branch_id", F.unix_date(F.to_date("issued_at")).alias("issued"))
+    waiting = (steps.filter(F.col("state").isin(rules.ISSUED, rules.APPROVED, rules.PREPARED)).join(orders, "order_id")
+               .withColumn("start", F.greatest("day", "issued")).filter("end is null or start < end"))
+    moves = (waiting.select("branch_id", "state", "issued", F.explode(F.array(
+                F.struct(F.col("start").alias("day"), F.lit(1).alias("n")),
+                F.struct(F.col("end").alias("day"), F.lit(-1).alias("n")))).alias("move"))
+             .groupBy("branch_id", "state", F.col("move.day").alias("day"))
+             .agg(F.sum("move.n").alias("n"), F.sum(F.col("move.n") * F.col("issued")).alias("issued")))
+    by_day = Window.partitionBy("branch_id", "state").orderBy("position")
+    end = F.coalesce(F.lead("position").over(by_day), days.select(F.count(F.lit(1)) + 1).scalar())
+    totals = moves.join(days, "day").select(
+        "branch_id", "state", F.sum("n").over(by_day).alias("n_orders"), F.sum("issued").over(by_day).alias("issued"),
+        F.col("position").alias("first"), (end - 1).alias("last"))
+    return (totals.filter("n_orders > 0")
+            .withColumn("position", F.explode(F.sequence(F.col("first").cast("long"), F.col("last").cast("long"))))
+            .join(days, "position")
+            .select(F.date_from_unix_date("day").alias("day"), "branch_id", "state", "n_orders",
+                    (F.col("day") - F.col("issued") / F.col("n_orders")).alias("mean_age_days")))
+
+
 def branch_order_funnel(headers: DataFrame) -> DataFrame:
     """Orders per branch and stored state, with the state's share of the branch."""
     counts = headers.groupBy("branch_id", "state").agg(F.count(F.lit(1)).alias("n_orders"))

@@ -68,6 +68,17 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], rank_col: str
             .drop("_local_rank", "_offset", _PID))
 
 
+def exact_medians(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Median of each of the columns ``values`` per key, nulls left out.
+
+    The median of an even number of values is the mean of the middle two.
+    """
+    tall = df.unpivot(keys, values, "_measure", "_value").filter("_value is not null")
+    ranked = rank_within(tall, [*keys, "_measure"], ["_value"], rank_col="_rank", size_col="_size")
+    middle = ranked.filter("_rank between (_size + 1) div 2 and _size div 2 + 1")
+    return middle.groupBy(*keys).agg(*(F.avg(F.when(F.col("_measure") == v, F.col("_value"))).alias(v) for v in values))
+
+
 def running_max_before(df: DataFrame, keys: list[str], order: list[str], value: str,
                        out_col: str, n: int | None = None) -> DataFrame:
     """Add the largest ``value`` among rows of the same key strictly earlier by ``order``.

@@ -23,6 +23,7 @@ from .. import rules
 from ..functions.text import match_form
 from ..operators import catalog, sheet_parse
 from ..operators.master import branches_by_file_key
+from ..operators.scans import exact_medians
 from ..session import cut_lineage
 from ..sources import sheets
 from ..sources.files import qualified
@@ -187,7 +188,7 @@ def catalog_coverage_by_branch(sources: DataFrame, clean: DataFrame, index: Data
             .withColumn("coverage", F.col("n_products") / n_keys))
 
 
-def stock_used_between_sheets(clean: DataFrame, branches: DataFrame) -> DataFrame:
+def stock_steps(clean: DataFrame, branches: DataFrame) -> DataFrame:
     """Stock used per branch and product from each sheet to the next one that lists the product.
 
     Used is the stock counted on the earlier sheet, plus what it asked to be
@@ -204,7 +205,32 @@ def stock_used_between_sheets(clean: DataFrame, branches: DataFrame) -> DataFram
             ("source", "prev_source"), ("day", "prev_day"), ("stock_now", "stock_before"), ("asked", "sent"))))
     return steps.filter("prev_source is not null").select(
         "branch_id", "product_id", "source", "prev_source", F.date_diff("day", "prev_day").alias("days"),
-        "stock_before", "sent", "stock_now", (F.col("stock_before") + F.col("sent") - F.col("stock_now")).alias("used"))
+        "stock_before", "sent", "stock_now", (F.col("stock_before") + F.col("sent") - F.col("stock_now")).alias("used"),
+        "day", "asked")
+
+
+def stock_used_between_sheets(clean: DataFrame, branches: DataFrame) -> DataFrame:
+    """What each branch used of each product from one sheet to the next; see ``stock_steps``."""
+    return stock_steps(clean, branches).drop("day", "asked")
+
+
+def suggest_send_amounts(clean: DataFrame, branches: DataFrame) -> DataFrame:
+    """Amount to send now per branch and product, so that the stock lasts until the next sheet.
+
+    It is the median use per day times the median number of days between
+    sheets, less the stock on the last sheet, and at least 0. Null where all
+    sheets are of one day. ``asked`` is what the last sheet asks for.
+    """
+    pair = ["branch_id", "product_id"]
+    steps = cut_lineage(stock_steps(clean, branches), "stock-steps")
+    usual = exact_medians(steps.filter("days > 0").select(
+        *pair, (F.col("used") / F.col("days")).alias("use_per_day"), F.col("days").cast("double").alias("gap_days")),
+        pair, ["use_per_day", "gap_days"])
+    last = steps.groupBy(*pair).agg(F.max_by(F.struct("source", "stock_now", "asked"), F.struct("day", "source")).alias("last"))
+    need = F.col("use_per_day") * F.col("gap_days") - F.col("stock_now")
+    return last.select(*pair, "last.*").join(usual, pair, "left").select(
+        *pair, "source", "stock_now", "asked", "use_per_day", "gap_days",
+        F.when(need > 0, need).when(need.isNotNull(), 0.0).alias("suggested"))
 
 
 # Columns of a written clean-sheet file, in order.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import people as pp
+from ..operators import pseudonyms
 from ..session import fresh_path
 from ..sources.tables_io import save_tables
 from ..tables import Inputs
@@ -59,6 +62,22 @@ def ensure_default_provider(spark: SparkSession, folder: str, out_dir: str | Non
     return pp.ensure_default_provider(people)
 
 
+def pseudonymize_database(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          secret: str | None = None) -> DataFrame:
+    """Write a copy of people, orders, deliveries and changes that can be shared; returns its orders.
+
+    Pass the same ``secret`` again to get the same pseudonyms. Without one
+    they are drawn anew in each run.
+    """
+    t = Inputs(spark, folder)
+    copy = pseudonyms.pseudonymize(stored_people(spark, folder), {
+        "order_headers": t.order_headers, "deliveries": t.deliveries, "order_changes": t.order_changes},
+        secret or secrets.token_hex(32))
+    target = out_dir or fresh_path(spark, "pseudonymized")
+    save_tables(copy, target)
+    return spark.read.schema(copy["order_headers"].schema).parquet(f"{target.rstrip('/')}/order_headers")
+
+
 VALIDATE_HQ_ROLES_SQL = """
 WITH r AS (SELECT line_no, dni, role,
                   CASE WHEN regexp_full_match(trim(branch_ref), '[+-]?[0-9]+') THEN CAST(trim(branch_ref) AS BIGINT)

@@ -47,6 +47,23 @@ def forecast_branch_demand(spark: SparkSession, folder: str) -> DataFrame:
     return reports.forecast_branch_demand(t.order_lines, t.order_headers)
 
 
+def find_mistyped_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that look like a typing slip, such as one digit too many."""
+    t = Inputs(spark, folder)
+    return reports.find_mistyped_quantities(t.order_lines, t.order_headers)
+
+
+FIND_MISTYPED_QUANTITIES_SQL = """
+WITH l AS (SELECT l.*, h.branch_id, h.state FROM order_lines l JOIN order_headers h ON l.order_id = h.order_id
+           WHERE l.quantity > 0),
+u AS (SELECT branch_id, product_id, median(quantity)::DOUBLE AS usual, COUNT(*) AS n_lines FROM l GROUP BY 1, 2)
+SELECT l.order_id, l.product_id, l.quantity, COUNT(*) AS n_rows, l.branch_id, l.state, u.usual, u.n_lines
+FROM l JOIN u ON l.branch_id = u.branch_id AND l.product_id = u.product_id
+WHERE l.quantity >= 10 * u.usual
+GROUP BY ALL
+"""
+
+
 def branch_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.branch_order_funnel(Inputs(spark, folder).order_headers)
 

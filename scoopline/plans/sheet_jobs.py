@@ -116,6 +116,11 @@ def stock_used_between_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.stock_used_between_sheets(_pipeline(spark, folder).clean, Inputs(spark, folder).branches)
 
 
+def suggest_send_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each product to send each branch now, beside what it asked for."""
+    return cleaning.suggest_send_amounts(_pipeline(spark, folder).clean, Inputs(spark, folder).branches)
+
+
 def clean_one_sheet(spark: SparkSession, folder: str, source: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Clean one named upload (default: the smallest source name).

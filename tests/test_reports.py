@@ -10,6 +10,7 @@ CASES = [
     (rj.branch_order_funnel, rj.BRANCH_ORDER_FUNNEL_SQL),
     (rj.delivery_lead_times, rj.DELIVERY_LEAD_TIMES_SQL),
     (rj.staff_workload, rj.STAFF_WORKLOAD_SQL),
+    (rj.find_mistyped_quantities, rj.FIND_MISTYPED_QUANTITIES_SQL),
     (rj.find_double_loaded_orders, rj.FIND_DOUBLE_LOADED_ORDERS_SQL),
     (rj.dedupe_change_log, rj.DEDUPE_CHANGE_LOG_SQL),
     (rj.late_change_report, rj.LATE_CHANGE_REPORT_SQL),
