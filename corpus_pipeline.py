@@ -35,10 +35,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that SimHash links; documents without an id stay."""
-    found = simhash_components(docs, shingle=3, max_bits=2)
-    dropped = found.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Keep one document of each group that SimHash links.
+
+    Rows are told apart by a hash of id and text, so different texts under one
+    id, or without an id, are judged each on its own. The smallest hash stays.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    found = simhash_components(rows, doc_id="row", shingle=3, max_bits=2)
+    dropped = found.where("doc_id > component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
