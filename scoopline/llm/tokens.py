@@ -16,6 +16,7 @@ from scoopline.llm.windows import ragged
 REMEMBERED_BYTES = 1 << 27
 END_MARK = "</w>"
 PUNCTUATION = ".,;:!?*%$&#"
+AT_ONCE = 1000  # words; the library's results take about a kilobyte each
 
 
 def tokenizer_path(name: str, folder: str | None) -> str:
@@ -62,14 +63,15 @@ class LibraryEncoder:
         return LibraryEncoder(tokenizer_path(name, folder))
 
     def _each(self, words: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield pack(f"<{len(found)}I", *found.ids)
+        for at in range(0, len(words), AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(words[at:at + AT_ONCE], add_special_tokens=False):
+                yield pack(f"<{len(found)}I", *found.ids)
 
     def _letters(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words of letters only: many are encoded as one text and parted at the marked ends."""
-        groups = [words[at:at + 1000] for at in range(0, len(words), 1000)]
-        found = self.tokenizer.encode_batch_fast([" ".join(some) for some in groups], add_special_tokens=False)
-        for some, joined in zip(groups, found):
+        for at in range(0, len(words), AT_ONCE):
+            some = words[at:at + AT_ONCE]
+            joined, = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
             ids = np.array(joined.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
@@ -97,7 +99,7 @@ class LibraryEncoder:
         for word, core in joined:
             known.learn(word, known[core] + known[word[len(core):]])
 
-    def encode(self, texts: pa.Array, group: int = 4000) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array, group: int = 1000) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         for at in range(0, len(texts), group):
             part = texts.slice(at, group)
