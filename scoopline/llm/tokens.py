@@ -99,7 +99,7 @@ class LibraryEncoder:
         for word, core in joined:
             known.learn(word, known[core] + known[word[len(core):]])
 
-    def encode(self, texts: pa.Array, group: int = 1000) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array, group: int = 2000) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         for at in range(0, len(texts), group):
             part = texts.slice(at, group)
