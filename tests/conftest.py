@@ -56,6 +56,11 @@ def normalize(v):
     return v
 
 
+def plan_of(df) -> str:
+    """The optimized plan as text."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def rows_of_spark(df):
     return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
 

@@ -1,11 +1,16 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from scoopline.functions.quantities import quantity_of_match_form
 from scoopline.functions.similarity import ratio_py
 from scoopline.functions.text import match_form_py
+from scoopline.operators.catalog import short_enough
+from scoopline.operators.sheet_parse import fill_section_context, match_cells
 from scoopline.plans import sheet_jobs as sj
 from scoopline.sources import sheets
 
-from .conftest import normalize
+from .conftest import normalize, plan_of
 
 # An order sheet made up for the tests: a wide and a narrow block side by side, and a misspelt name.
 SHEET = """Pedido;;fecha 05/03/2024;;;;
@@ -44,6 +49,25 @@ def test_grid_honours_quotes_pads_rows_and_blanks_missing_values(spark):
     assert got == {0: ["a", 'b, "c"', "d"], 1: ["1", "", ""], 2: ["two\nlines", " x ", ""]}
 
 
+def test_sections_are_filled_once_for_matching(spark):
+    cells = fill_section_context(spark.createDataFrame(
+        [("a.csv", 0, 0, "lime", None), ("a.csv", 1, 0, "limes", None), ("a.csv", 1, 1, "2", None)],
+        "source string, row_idx int, col_idx int, match string, label string"))
+    matched = match_cells(
+        cells, spark.createDataFrame([], "section string, priority int, pattern string, replacement string"),
+        spark.createDataFrame([], "alias string, target string"),
+        spark.createDataFrame([("lime", "ices")], "key string, category string"))
+    assert sorted((r.row_idx, r.key, r.method, r.width) for r in matched.filter("key is not null").collect()) == [
+        (0, "lime", "exact", 4), (1, "lime", "fuzzy", 4)]
+    assert plan_of(matched).count("Window [") == 1
+
+
+def test_texts_too_long_for_any_key_are_not_compared(spark):
+    texts = spark.createDataFrame([("x" * n,) for n in range(1, 40)], "text string")
+    keys = spark.createDataFrame([("frutilla",), ("lime",)], "k string")
+    assert max(len(r.text) for r in short_enough(texts, keys, 0.88).collect()) == 10  # 2 * 8 / (8 + 10) >= 0.88
+
+
 def test_sheet_date_prefers_the_line_with_the_word(spark):
     files = {"word.csv": b"x 1/2/2023\nFecha: 7-8-24\n", "any.csv": b"31/2/2024 y 3.4.1999\n",
              "mixed.csv": b"fecha 1/2-2024\n"}
