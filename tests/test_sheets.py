@@ -49,6 +49,10 @@ def test_grid_honours_quotes_pads_rows_and_blanks_missing_values(spark):
     assert got == {0: ["a", 'b, "c"', "d"], 1: ["1", "", ""], 2: ["two\nlines", " x ", ""]}
 
 
+def test_delimiter_choice_reads_a_file_once(spark):
+    assert plan_of(sheets.detect_delimiters(_uploads(spark, {"a.csv": b"a;b\n"}))).count("regexp_extract_all(") == 1
+
+
 def test_sections_are_filled_once_for_matching(spark):
     cells = fill_section_context(spark.createDataFrame(
         [("a.csv", 0, 0, "lime", None), ("a.csv", 1, 0, "limes", None), ("a.csv", 1, 1, "2", None)],
