@@ -101,6 +101,13 @@ def test_match_form_native_and_udf_agree(spark):
     assert got == [match_form_py(t) for t in texts]
 
 
+def test_commas_of_quantities_need_no_pattern(spark):
+    cells = spark.createDataFrame([("2,5",), ("1,5 kg",), ("-,5",), ("infinity",), ("name",)], "c string")
+    got = cells.select(quantity_of_match_form(F.col("c")).alias("q"))
+    assert [r.q for r in got.collect()] == [2.5, None, -0.5, float("inf"), None]
+    assert "regexp_replace(" not in plan_of(got)
+
+
 def test_quantities_follow_rules(spark):
     from pyspark.sql import functions as F
 
