@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from scoopline.plans import sheet_jobs as sj
+from scoopline.plans.cleaning import write_clean_sheets
 
-from .conftest import rows_of_spark
+from .conftest import plan_of, rows_of_spark
 
 
 def _read_all(root):
@@ -35,6 +36,24 @@ def test_written_files_sorted_and_repeatable(spark, small_dir, tmp_path):
     assert len(rows) == sum(len(d.decode("utf-8").splitlines()) - 1 for d in first.values())
 
 
+def test_a_task_writes_its_sheets_one_after_the_other(spark, tmp_path):
+    # made-up clean rows; the second sheet has none
+    clean = spark.createDataFrame(
+        [("a.csv", "2", "Lime", "", "ices", 1.0, float("nan"), 0.5, None), ("a.csv", "1", "Fig", "", "ices", 0.0, None, 3.0, None),
+         ("c.csv", "1", "Fig", "", "ices", 1.0, 2.0, 3.0, "01/02/2025")],
+        "source string, product_id string, product string, family string, category string, pozo double, "
+        "salon double, mandar double, sheet_date string")
+    sources = spark.createDataFrame([("a.csv",), ("b.csv",), ("c.csv",)], "source string")
+    rows = write_clean_sheets(clean, sources, str(tmp_path))
+    assert "FlatMapGroups" not in plan_of(rows)
+    assert sorted((r.source, r.line_no, r.product, r.salon) for r in rows.collect()) == [
+        ("a.csv", 1, "Fig", None), ("a.csv", 2, "Lime", None), ("c.csv", 1, "Fig", 2.0)]
+    head = "product_id,product,family,category,pozo,salon,mandar,sheet_date\n"
+    assert {name[:5]: data.decode() for name, data in _read_all(str(tmp_path)).items()} == {
+        "a.csv": head + "1,Fig,,ices,0.0,,3.0,\n2,Lime,,ices,1.0,,0.5,\n", "b.csv": head,
+        "c.csv": head + "1,Fig,,ices,1.0,2.0,3.0,01/02/2025\n"}
+
+
 def test_one_sheet_equals_batch_rows(spark, small_dir):
     batch = sj.clean_sheets(spark, small_dir)
     first = batch.select(F.min("source")).first()[0]
