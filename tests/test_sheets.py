@@ -49,6 +49,16 @@ def test_grid_honours_quotes_pads_rows_and_blanks_missing_values(spark):
     assert got == {0: ["a", 'b, "c"', "d"], 1: ["1", "", ""], 2: ["two\nlines", " x ", ""]}
 
 
+def test_records_without_quotes_are_split_without_a_pattern(spark):
+    # made-up sheets, one per delimiter, with and without quotes
+    files = {f"{i}{quoted}.csv": f"a{d}b{d}{d}\n{quoted}x{quoted}{d}{d}y\n".encode()
+             for i, d in enumerate(";,|\t") for quoted in ("", '"')}
+    grid = sheets.scan_cell_grid(_uploads(spark, files))
+    assert {r.source: r.cells for r in grid.collect() if r.row_idx == 0} == dict.fromkeys(files, ["a", "b", "", ""])
+    assert {r.source: r.cells for r in grid.collect() if r.row_idx == 1} == dict.fromkeys(files, ["x", "", "y", ""])
+    assert "split(" in plan_of(grid)
+
+
 def test_delimiter_choice_reads_a_file_once(spark):
     assert plan_of(sheets.detect_delimiters(_uploads(spark, {"a.csv": b"a;b\n"}))).count("regexp_extract_all(") == 1
 
