@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from scoopline.functions.text import match_form_py
 from scoopline.operators.catalog import short_enough
 from scoopline.operators.sheet_parse import fill_section_context, match_cells
 from scoopline.plans import sheet_jobs as sj
+from scoopline.session import cut_lineage
 from scoopline.sources import sheets
 
 from .conftest import normalize, plan_of
@@ -63,6 +65,13 @@ def test_delimiter_choice_reads_a_file_once(spark):
     assert plan_of(sheets.detect_delimiters(_uploads(spark, {"a.csv": b"a;b\n"}))).count("regexp_extract_all(") == 1
 
 
+def test_empty_fields_are_dropped_before_unquoting(spark):
+    parsed = cut_lineage(sheets.parse_uploads(_uploads(spark, {"a.csv": b'a;;""\n;NA;b\n'})))
+    cells = sheets.sheet_cells(parsed)
+    assert sorted((r.row_idx, r.col_idx, r.cell) for r in cells.collect()) == [(0, 0, "a"), (1, 2, "b")]
+    assert re.search(r"NOT \(raw#\d+ = \)", plan_of(cells))
+
+
 def test_sections_are_filled_once_for_matching(spark):
     cells = fill_section_context(spark.createDataFrame(
         [("a.csv", 0, 0, "lime", None), ("a.csv", 1, 0, "limes", None), ("a.csv", 1, 1, "2", None)],
